@@ -29,10 +29,18 @@ def body_validation(body: F.Column):
     return reason, text
 
 
-def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``(request_id, service, valid, text, reason, *keep)`` for each distinct request."""
+def parse_requests(requests: DataFrame, keep: tuple[str, ...] = (), dedupe_delay: str = "1 hour") -> DataFrame:
+    """``(request_id, service, valid, text, reason, *keep)`` for each distinct request.
+
+    On a stream, retries are dropped within a watermark on ``received_at``
+    (``dedupe_delay``), so de-duplication state is evicted as time advances.
+    """
     reason, text = body_validation(F.col("body"))
-    parsed = distinct_requests(requests).select(
+    if requests.isStreaming:
+        unique = requests.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        unique = distinct_requests(requests)
+    parsed = unique.select(
         "request_id", "service", *keep, reason.alias("reason"), text.alias("text"))
     return parsed.select("request_id", "service", F.col("reason").isNull().alias("valid"),
                          "text", "reason", *keep)
