@@ -131,3 +131,92 @@ def corpus_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in long_parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the profile jobs return.
+
+COLUMN_PROFILE_SQL = """
+SELECT column_name, data_type, row_count, null_count FROM (
+  SELECT 'review_id' AS column_name, 'bigint' AS data_type, count(*) AS row_count,
+         count(*) - count(review_id) AS null_count FROM reviews
+  UNION ALL SELECT 'split', 'string', count(*), count(*) - count(split) FROM reviews
+  UNION ALL SELECT 'text', 'string', count(*), count(*) - count(text) FROM reviews
+  UNION ALL SELECT 'label', 'int', count(*), count(*) - count(label) FROM reviews)
+"""
+
+DUPLICATE_COUNTS_SQL = """
+SELECT split, count(*) AS rows,
+       count(*) - count(DISTINCT struct_pack(t := text, l := label)) AS duplicate_rows,
+       count(*) - count(DISTINCT struct_pack(t := text)) AS duplicate_texts
+FROM reviews GROUP BY split
+"""
+
+LABEL_DISTRIBUTION_SQL = """
+SELECT split, label, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM reviews GROUP BY split, label
+"""
+
+LENGTH_SUMMARY_SQL = """
+SELECT split, count(*) AS n, avg(length(text)) AS mean,
+       CASE WHEN count(*) > 1 THEN stddev_samp(length(text)) END AS std,
+       min(length(text)) AS min, quantile_cont(length(text), 0.25) AS p25,
+       quantile_cont(length(text), 0.5) AS p50, quantile_cont(length(text), 0.75) AS p75,
+       max(length(text)) AS max
+FROM reviews WHERE text IS NOT NULL GROUP BY split
+"""
+
+LENGTH_BY_LABEL_SQL = """
+SELECT split, label, count(*) AS n, avg(length(text)) AS mean, min(length(text)) AS min,
+       quantile_cont(length(text), 0.25) AS p25, quantile_cont(length(text), 0.5) AS p50,
+       quantile_cont(length(text), 0.75) AS p75, max(length(text)) AS max
+FROM reviews WHERE text IS NOT NULL GROUP BY split, label
+"""
+
+LENGTH_HISTOGRAM_SQL = """
+WITH l AS (SELECT split, length(text) AS x FROM reviews WHERE text IS NOT NULL),
+b AS (SELECT split, min(x) AS lo, max(x) AS hi FROM l GROUP BY split),
+g AS (SELECT split, lo, hi, i AS bin FROM b, range(1, 51) r(i)),
+c AS (SELECT l.split,
+             CASE WHEN hi = lo THEN 1
+                  ELSE least(CAST(floor((x - lo) / ((hi - lo) / 50.0)) AS INTEGER) + 1, 50) END AS bin,
+             count(*) AS rows
+      FROM l JOIN b USING (split) GROUP BY ALL)
+SELECT g.split, CAST(g.bin AS INTEGER) AS bin,
+       CASE WHEN hi = lo THEN CAST(lo AS DOUBLE) ELSE lo + (g.bin - 1) * (hi - lo) / 50.0 END AS lower,
+       CASE WHEN hi = lo THEN CAST(lo AS DOUBLE) ELSE lo + g.bin * (hi - lo) / 50.0 END AS upper,
+       coalesce(c.rows, 0) AS rows
+FROM g LEFT JOIN c ON g.split = c.split AND g.bin = c.bin
+"""
+
+LENGTH_OUTLIERS_SQL = """
+WITH l AS (SELECT split, length(text) AS x FROM reviews WHERE text IS NOT NULL),
+f AS (SELECT split, count(*) AS n,
+             quantile_cont(x, 0.25) - 1.5 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) AS lower_fence,
+             quantile_cont(x, 0.75) + 1.5 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) AS upper_fence
+      FROM l GROUP BY split)
+SELECT split, lower_fence, upper_fence,
+       count(*) FILTER (WHERE x < lower_fence OR x > upper_fence) AS outliers,
+       count(*) FILTER (WHERE x < lower_fence OR x > upper_fence) / any_value(n) AS share,
+       min(x) FILTER (WHERE x < lower_fence OR x > upper_fence) AS min_len,
+       max(x) FILTER (WHERE x < lower_fence OR x > upper_fence) AS max_len
+FROM l JOIN f USING (split) GROUP BY split, lower_fence, upper_fence
+"""
+
+EXAMPLE_PER_LABEL_SQL = """
+SELECT label, min(review_id) AS review_id,
+       arg_min(substring(text, 1, 300), review_id) AS excerpt
+FROM reviews WHERE split = 'train' AND text IS NOT NULL AND label IS NOT NULL GROUP BY label
+"""
+
+SPLIT_SUMMARY_SQL = """
+SELECT split, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS positives,
+       count(*) FILTER (WHERE label = 0) AS negatives
+FROM reviews GROUP BY split
+"""
+
+SAMPLE_EXACT_SQL = """
+SELECT review_id FROM reviews WHERE split = 'train' AND text IS NOT NULL
+ORDER BY md5('42:' || CAST(review_id AS VARCHAR)), review_id LIMIT 1000
+"""

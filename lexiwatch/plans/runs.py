@@ -33,3 +33,31 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def production_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.production_changes(read_table(spark, data_dir, "runs"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the run-history jobs return.
+
+PRODUCTION_RUN_SQL = """
+WITH c AS (SELECT experiment_id, tags['stage'] AS stage, run_id, start_time, tags,
+                  row_number() OVER (PARTITION BY experiment_id, tags['stage']
+                                     ORDER BY start_time DESC, run_id DESC) AS rk
+           FROM runs WHERE tags['stage'] IN ('eval', 'spam_eval')),
+t AS (SELECT * FROM c WHERE rk <= 200 AND (
+        len(list_filter(map_keys(tags), lambda k: contains(lower(k), 'production'))) > 0
+        OR coalesce(contains(lower(tags['labels']), 'production'), false)))
+SELECT experiment_id, stage, arg_min(run_id, rk) AS run_id, arg_min(start_time, rk) AS start_time
+FROM t GROUP BY experiment_id, stage
+"""
+
+TRAINING_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM run_metrics WHERE key IN ('train_accuracy', 'train_loss')),
+s AS (SELECT run_id, key, step, arg_max(value, struct_pack(t := timestamp, v := value)) AS value
+      FROM d GROUP BY run_id, key, step),
+a AS (SELECT run_id, count(*) AS epochs,
+             arg_max(step, struct_pack(v := value, s := -step)) AS best_epoch,
+             max(value) AS best_accuracy
+      FROM s WHERE key = 'train_accuracy' GROUP BY run_id),
+l AS (SELECT run_id, arg_max(value, step) AS final_loss FROM s WHERE key = 'train_loss' GROUP BY run_id)
+SELECT run_id, epochs, best_epoch, best_accuracy, final_loss FROM a LEFT JOIN l USING (run_id)
+"""

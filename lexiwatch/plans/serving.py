@@ -193,3 +193,87 @@ def monitoring_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     events.select("line", utc_day(F.col("ts")).alias("date")).write.mode("append") \
         .partitionBy("date").text(f"{work}/events")
     return events.select("seq", "line")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the prediction jobs return.
+
+_SCORED = "(SELECT * FROM predictions WHERE probability IS NOT NULL AND NOT isnan(probability))"
+
+DECIDE_LABEL_SQL = """
+SELECT seq, service,
+       CASE WHEN probability IS NULL OR isnan(probability) THEN NULL
+            WHEN probability >= 0.5::DOUBLE THEN 1 ELSE 0 END AS label,
+       CASE WHEN probability IS NULL OR isnan(probability) THEN NULL
+            WHEN probability > 0.5::DOUBLE THEN 1 ELSE 0 END AS label_strict,
+       CASE WHEN probability IS NULL OR isnan(probability) THEN NULL
+            WHEN service LIKE 'sentiment-api%' THEN CASE WHEN probability >= 0.5::DOUBLE THEN 'positive' ELSE 'negative' END
+            WHEN service LIKE 'spam-api%' THEN CASE WHEN probability >= 0.5::DOUBLE THEN 'spam' ELSE 'not_spam' END
+       END AS class_name
+FROM predictions
+"""
+
+PREDICTION_CONFIDENCE_SQL = """
+SELECT seq,
+       CASE WHEN probability IS NULL OR isnan(probability) THEN NULL ELSE abs(probability - 0.5::DOUBLE) * 2 END AS confidence,
+       CASE WHEN probability IS NULL OR isnan(probability) THEN NULL ELSE abs(probability - 0.5::DOUBLE) * 2 < 0.6::DOUBLE END
+         AS low_confidence
+FROM predictions
+"""
+
+LAST_N_WINDOW_SQL = f"""
+SELECT seq, service, CAST(position AS INTEGER) AS position FROM (
+  SELECT seq, service, row_number() OVER (PARTITION BY service ORDER BY seq DESC) AS position FROM {_SCORED})
+WHERE position <= 1000
+"""
+
+PREDICTION_STATS_SQL = f"""
+WITH w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY service ORDER BY seq DESC) AS pos
+                          FROM {_SCORED}) WHERE pos <= 1000),
+l AS (SELECT service, count(*) AS lifetime_count FROM {_SCORED} GROUP BY service)
+SELECT service, count(*) AS total_predictions,
+       count(*) FILTER (WHERE probability >= 0.5::DOUBLE) AS positive_predictions,
+       count(*) FILTER (WHERE probability < 0.5::DOUBLE) AS negative_predictions,
+       count(*) FILTER (WHERE probability >= 0.5::DOUBLE) / count(*) AS positive_ratio,
+       avg(abs(probability - 0.5::DOUBLE) * 2) AS avg_confidence,
+       stddev_pop(abs(probability - 0.5::DOUBLE) * 2) AS confidence_std,
+       count(*) FILTER (WHERE abs(probability - 0.5::DOUBLE) * 2 < 0.6::DOUBLE) AS low_confidence_count,
+       any_value(lifetime_count) AS lifetime_count
+FROM w JOIN l USING (service) GROUP BY service
+"""
+
+ROLLING_PREDICTION_STATS_SQL = f"""
+SELECT seq, service,
+       CAST(count(*) OVER w AS INTEGER) AS window_rows,
+       sum(CASE WHEN probability >= 0.5::DOUBLE THEN 1 ELSE 0 END) OVER w / count(*) OVER w AS positive_ratio,
+       avg(abs(probability - 0.5::DOUBLE) * 2) OVER w AS avg_confidence
+FROM {_SCORED}
+WINDOW w AS (PARTITION BY service ORDER BY seq ROWS BETWEEN 999 PRECEDING AND CURRENT ROW)
+"""
+
+LOW_CONFIDENCE_ALERTS_SQL = f"""
+SELECT service, seq, ordinal, 'info' AS level, 'confidence' AS metric,
+       abs(probability - 0.5::DOUBLE) * 2 AS value, 0.6::DOUBLE AS threshold,
+       'Low confidence prediction detected' AS message
+FROM (SELECT *, row_number() OVER (PARTITION BY service ORDER BY seq) AS ordinal FROM {_SCORED})
+WHERE ordinal % 100 = 0 AND abs(probability - 0.5::DOUBLE) * 2 < 0.6::DOUBLE
+"""
+
+RATIO_ALERTS_SQL = f"""
+WITH w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY service ORDER BY seq DESC) AS pos
+                          FROM {_SCORED}) WHERE pos <= 1000),
+s AS (SELECT service, count(*) AS n, count(*) FILTER (WHERE probability >= 0.5::DOUBLE) / count(*) AS r
+      FROM w GROUP BY service)
+SELECT service, CASE WHEN abs(r - 0.5::DOUBLE) >= 0.2::DOUBLE THEN 'critical' ELSE 'warning' END AS level,
+       'positive_ratio' AS metric, r AS value, 0.5::DOUBLE AS threshold
+FROM s WHERE n >= 50 AND abs(r - 0.5::DOUBLE) >= 0.2::DOUBLE OR (n >= 50 AND abs(r - 0.5::DOUBLE) >= 0.3::DOUBLE)
+"""
+
+RECENT_ALERTS_SQL = f"""
+WITH a AS (SELECT service, seq, abs(probability - 0.5::DOUBLE) * 2 AS value
+           FROM (SELECT *, row_number() OVER (PARTITION BY service ORDER BY seq) AS ordinal FROM {_SCORED})
+           WHERE ordinal % 100 = 0 AND abs(probability - 0.5::DOUBLE) * 2 < 0.6::DOUBLE),
+k AS (SELECT *, row_number() OVER (PARTITION BY service ORDER BY seq DESC) AS newest FROM a)
+SELECT service, seq, CAST(row_number() OVER (PARTITION BY service ORDER BY seq) AS INTEGER) AS position, value
+FROM k WHERE newest <= 50
+"""

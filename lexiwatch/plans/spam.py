@@ -88,3 +88,24 @@ def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spam_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return SpamJob(spark, data_dir).sequences.select("msg_id", "split", "input_ids", "label")
+
+
+# Reference SQL (DuckDB) for the label checks and the stratified split.
+UNKNOWN_SPAM_LABELS_SQL = """
+SELECT label, count(*) AS rows FROM spam_messages
+WHERE label IS NULL OR (CASE WHEN label = 'ham' THEN 'not_spam' ELSE label END) NOT IN ('spam', 'not_spam')
+GROUP BY label
+"""
+
+STRATIFIED_SPLIT_SQL = """
+WITH c AS (SELECT msg_id, CASE WHEN label = 'ham' THEN 'not_spam' ELSE label END AS cls,
+                  md5('42:' || CAST(msg_id AS VARCHAR)) AS h FROM spam_messages),
+n AS (SELECT cls, count(*) AS n_c FROM c GROUP BY cls),
+q AS (SELECT cls, n_c, n_c // 5 AS base, n_c % 5 AS rem,
+             (sum(n_c) OVER () + 4) // 5 - sum(n_c // 5) OVER () AS spare,
+             row_number() OVER (ORDER BY n_c % 5 DESC, cls ASC NULLS FIRST) AS ord FROM n),
+quota AS (SELECT cls, base + CASE WHEN ord <= spare AND rem > 0 THEN 1 ELSE 0 END AS quota FROM q),
+r AS (SELECT msg_id, cls, row_number() OVER (PARTITION BY cls ORDER BY h, msg_id) AS rk FROM c)
+SELECT msg_id, CASE WHEN rk <= quota THEN 'test' ELSE 'train' END AS split
+FROM r JOIN quota ON r.cls IS NOT DISTINCT FROM quota.cls
+"""
