@@ -58,10 +58,10 @@ def encode_sequences(docs: DataFrame, key_col: str, text_col: str, vocab: DataFr
     toks = docs.select(key_col, F.posexplode(F.slice(whitespace_tokens(F.col(text_col)), 1, max_len))
                        .alias("pos", "token"))
     ids = toks.join(vocab.select("token", "token_id"), "token", "left").select(
-        key_col, "pos", F.coalesce(F.col("token_id"), F.lit(UNK_ID)).cast("bigint").alias("id"))
-    seqs = ids.groupBy(key_col).agg(F.array_sort(F.collect_list(F.struct("pos", "id"))).alias("e"))
-    body = F.transform(F.coalesce(F.col("e"), F.array().cast("array<struct<pos:int,id:bigint>>")),
-                       lambda x: x["id"])
+        key_col, "pos", F.coalesce(F.col("token_id"), F.lit(UNK_ID)).cast("bigint").alias("__tid"))
+    seqs = ids.groupBy(key_col).agg(F.array_sort(F.collect_list(F.struct("pos", "__tid"))).alias("e"))
+    body = F.transform(F.coalesce(F.col("e"), F.array().cast("array<struct<pos:int,__tid:bigint>>")),
+                       lambda x: x["__tid"])
     padded = F.concat(body, F.array_repeat(F.lit(PAD_ID).cast("bigint"), F.lit(max_len) - F.size(body)))
     return docs.select(key_col, *keep).join(seqs, key_col, "left").select(
         key_col, *keep, padded.alias("input_ids"))
