@@ -114,42 +114,53 @@ def prediction_lines(events: DataFrame) -> Column:
     return line.contains("Predicted sentiment") | line.contains("Predicted spam")
 
 
+def _metric_rows(events: DataFrame, specs) -> DataFrame:
+    """One pass: each line yields a (metric, service, window_end, x) row per spec it matches.
+
+    ``specs`` are (metric, condition, service, window seconds, value) tuples;
+    the union of metrics is an array of conditional structs, so the events
+    are parsed and scanned once however many metrics are counted.
+    """
+    rows = F.array(*[F.when(cond, F.struct(F.lit(name).alias("metric"), svc.alias("service"),
+                                           window_end(F.col("ts"), secs).alias("window_end"),
+                                           x.cast("double").alias("x")))
+                     for name, cond, svc, secs, x in specs])
+    return events.select(F.explode(F.array_compact(rows)).alias("r")).select("r.*")
+
+
 def windowed_event_counts(events: DataFrame) -> DataFrame:
     """drift_detected per 5 min, predictions and low-confidence alerts per hour, per service."""
-    ev, line = F.col("event"), F.col("line")
-    drift = events.where((ev == "drift_report") & (F.col("status") == "drift_detected")).select(
-        F.lit("drift_detected").alias("metric"), F.col("service"), window_end(F.col("ts"), 5 * MINUTE).alias("w"))
-    preds = events.where(prediction_lines(events)).select(
-        F.lit("predictions").alias("metric"), container_service(F.col("container")).alias("service"),
-        window_end(F.col("ts"), HOUR).alias("w"))
-    low = events.where((ev == "monitoring_alert") & line.contains("Low confidence")).select(
-        F.lit("low_confidence_alerts").alias("metric"), F.col("service"), window_end(F.col("ts"), HOUR).alias("w"))
-    return drift.unionByName(preds).unionByName(low).groupBy("metric", "service", "w").agg(
-        F.count(F.lit(1)).cast("bigint").alias("events")).select(
-        "metric", "service", F.col("w").alias("window_end"), "events")
+    ev, line, svc = F.col("event"), F.col("line"), F.col("service")
+    one = F.lit(1)
+    specs = [
+        ("drift_detected", (ev == "drift_report") & (F.col("status") == "drift_detected"), svc, 5 * MINUTE, one),
+        ("predictions", prediction_lines(events), container_service(F.col("container")), HOUR, one),
+        ("low_confidence_alerts", (ev == "monitoring_alert") & line.contains("Low confidence"), svc, HOUR, one),
+    ]
+    return _metric_rows(events, specs).groupBy("metric", "service", "window_end").agg(
+        F.count(F.lit(1)).cast("bigint").alias("events"))
 
 
 def windowed_event_rates(events: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
-    ev, status = F.col("event"), F.col("status")
-    w = window_end(F.col("ts"), seconds)
-    preds = events.where(prediction_lines(events)).select(
-        F.lit("predictions").alias("metric"), container_service(F.col("container")).alias("service"), w.alias("w"))
-    reports = events.where((ev == "drift_report") & status.isin("drift_detected", "no_drift")).select(
-        status.alias("metric"), F.col("service"), w.alias("w"))
-    return preds.unionByName(reports).groupBy("metric", "service", "w").agg(
-        (F.count(F.lit(1)) / F.lit(float(seconds))).alias("per_second")).select(
-        "metric", "service", F.col("w").alias("window_end"), "per_second")
+    ev, status, svc = F.col("event"), F.col("status"), F.col("service")
+    one = F.lit(1)
+    specs = [
+        ("predictions", prediction_lines(events), container_service(F.col("container")), seconds, one),
+        ("drift_detected", (ev == "drift_report") & (status == "drift_detected"), svc, seconds, one),
+        ("no_drift", (ev == "drift_report") & (status == "no_drift"), svc, seconds, one),
+    ]
+    return _metric_rows(events, specs).groupBy("metric", "service", "window_end").agg(
+        (F.count(F.lit(1)) / F.lit(float(seconds))).alias("per_second"))
 
 
 def windowed_averages(events: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
-    ev = F.col("event")
-    w = window_end(F.col("ts"), seconds)
-    prob = events.where((ev == "prediction") & F.col("probability").isNotNull()).select(
-        F.lit("probability").alias("metric"), "service", w.alias("w"), F.col("probability").alias("x"))
-    conf = events.where((ev == "prediction_stats") & F.col("avg_confidence").isNotNull()).select(
-        F.lit("avg_confidence").alias("metric"), "service", w.alias("w"), F.col("avg_confidence").alias("x"))
-    return prob.unionByName(conf).groupBy("metric", "service", "w").agg(F.avg("x").alias("value")).select(
-        "metric", "service", F.col("w").alias("window_end"), "value")
+    ev, svc = F.col("event"), F.col("service")
+    specs = [
+        ("probability", (ev == "prediction") & F.col("probability").isNotNull(), svc, seconds, F.col("probability")),
+        ("avg_confidence", (ev == "prediction_stats") & F.col("avg_confidence").isNotNull(), svc, seconds,
+         F.col("avg_confidence")),
+    ]
+    return _metric_rows(events, specs).groupBy("metric", "service", "window_end").agg(F.avg("x").alias("value"))
 
 
 def http_status_counts(lines: DataFrame, seconds: int = MINUTE) -> DataFrame:

@@ -202,18 +202,18 @@ def trained_sentiment(spark: SparkSession, data_dir: str) -> SentimentJob:
 
 def review_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and clean the review corpus; written as Parquet partitioned by split."""
-    job = SentimentJob(spark, data_dir)
+    job = sentiment_stages(spark, data_dir)
     return job.prepared.select("review_id", "split", "clean_text", "label")
 
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF vocabulary fitted on the cleaned training reviews."""
-    return SentimentJob(spark, data_dir).vocabulary
+    return sentiment_stages(spark, data_dir).vocabulary
 
 
 def review_tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised TF-IDF weights of every review under the training vocabulary."""
-    return SentimentJob(spark, data_dir).features.select("review_id", "term_id", "weight")
+    return sentiment_stages(spark, data_dir).features.select("review_id", "term_id", "weight")
 
 
 def sentiment_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
