@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiwatch.functions.text import CleaningConfig, clean_text, whitespace_tokens, word_tokens
+from lexiwatch.functions.text import CleaningConfig, clean_text, word_tokens
 from lexiwatch.operators import profile as P
 from lexiwatch.operators.sampling import sample_exact as _sample_exact
-from lexiwatch.operators.validation import canonical_spam_label, violation_counts
+from lexiwatch.operators.validation import violation_counts
 from lexiwatch.session import new_work_dir
 from lexiwatch.sources.tables import read_table
 
