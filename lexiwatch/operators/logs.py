@@ -27,26 +27,35 @@ def unwrap_container_logs(raw: DataFrame) -> DataFrame:
     """Parse the runtime's JSON wrapper. Adds ``usable`` and ``reason`` to every record.
 
     Usable: a JSON object whose ``log`` and ``time`` are strings and ``time`` is
-    an RFC 3339 timestamp (kept to microseconds, in UTC).
+    an RFC 3339 timestamp (kept to microseconds, in UTC). The wrapper is parsed
+    once into a column; every member is then read from that column.
     """
-    v = J.parse_json(F.col("raw"))
-    log_v, time_v, stream_v = J.member(v, "log"), J.member(v, "time"), J.member(v, "stream")
-    time_s = F.when(J.is_string(time_v), J.as_string(time_v))
+    parsed = raw.select("line_id", "container", J.parse_json(F.col("raw")).alias("__v"))
+    v = F.col("__v")
+    members = parsed.select(
+        "line_id", "container", v.isNull().alias("__bad_json"), J.is_object(v).alias("__obj"),
+        J.member(v, "log").alias("__log_v"), J.member(v, "time").alias("__time_v"),
+        J.member(v, "stream").alias("__stream_v"))
+    log_v, time_v, stream_v = F.col("__log_v"), F.col("__time_v"), F.col("__stream_v")
+    typed = members.select(
+        "line_id", "container", "__bad_json", "__obj",
+        F.coalesce(J.is_string(log_v), F.lit(False)).alias("__log_ok"),
+        F.when(J.is_string(time_v), J.as_string(time_v)).alias("__time"),
+        F.when(J.is_string(log_v), J.as_string(log_v)).alias("__log"),
+        F.when(J.is_string(stream_v), J.as_string(stream_v)).alias("stream"))
+    time_s = F.col("__time")
     ts = F.when(time_s.rlike(RFC3339), F.try_to_timestamp(time_s))
-    reason = (F.when(v.isNull(), "malformed").when(~J.is_object(v), "not_object")
-              .when(~F.coalesce(J.is_string(log_v), F.lit(False)), "log_not_string")
-              .when(time_s.isNull(), "time_not_string").when(ts.isNull(), "bad_time"))
-    log = J.as_string(log_v)
+    with_ts = typed.withColumn("ts", ts)
+    reason = (F.when(F.col("__bad_json"), "malformed").when(~F.col("__obj"), "not_object")
+              .when(~F.col("__log_ok"), "log_not_string")
+              .when(time_s.isNull(), "time_not_string").when(F.col("ts").isNull(), "bad_time"))
     raw_line = F.col("__log")
     line = F.when(raw_line.endswith("\n"), F.expr("substring(__log, 1, length(__log) - 1)")).otherwise(raw_line)
     container = F.col("container")
     container = F.when(container.startswith("/"), F.expr("substring(container, 2)")).otherwise(container)
-    return raw.select(
-        "line_id", container.alias("container"),
-        F.when(J.is_string(stream_v), J.as_string(stream_v)).alias("stream"),
-        ts.alias("ts"), log.alias("__log"), reason.alias("reason")).select(
-        "line_id", "container", "stream", "ts", line.alias("line"),
-        F.col("reason").isNull().alias("usable"), "reason")
+    return with_ts.select(
+        "line_id", container.alias("container"), "stream", "ts", line.alias("line"),
+        reason.isNull().alias("usable"), reason.alias("reason"))
 
 
 def read_container_logs(raw: DataFrame) -> DataFrame:
@@ -73,17 +82,21 @@ def parse_events(lines: DataFrame) -> DataFrame:
 
     An event line has no line break, starts with '{', ends with '}', contains
     '"event"' and parses as a JSON object. Keeps ``line`` for line filters.
+    The line is parsed once into a column, and each field reads that column.
     """
     line = F.col("line")
     candidate = (~line.contains("\n") & ~line.contains("\r") & line.startswith("{")
                  & line.endswith("}") & line.contains('"event"'))
-    v = F.when(candidate, J.parse_json(line))
-    is_event = F.coalesce(candidate & J.is_object(v), F.lit(False))
-    ev = F.when(is_event, v)
+    parsed = lines.select("line_id", "container", "ts", "line",
+                          F.when(candidate, J.parse_json(line)).alias("__v"))
+    is_event = F.coalesce(J.is_object(F.col("__v")), F.lit(False))
+    flagged = parsed.select("line_id", "container", "ts", "line", is_event.alias("is_event"),
+                            F.when(is_event, F.col("__v")).alias("__ev"))
+    ev = F.col("__ev")
     ss = J.member(ev, "sample_size")
     detector = F.coalesce(_string_field(ev, "detector"), _string_field(ev, "detector_type"))
-    return lines.select(
-        "line_id", "container", "ts", "line", is_event.alias("is_event"),
+    return flagged.select(
+        "line_id", "container", "ts", "line", "is_event",
         *[_string_field(ev, k).alias(k) for k in ("service", "event", "status", "level", "metric", "message")],
         detector.alias("detector"),
         F.when(J.json_type(ss).rlike(INTEGRAL_TYPE), F.variant_get(ss, "$", "bigint")).alias("sample_size"),
