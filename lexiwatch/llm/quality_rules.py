@@ -24,6 +24,10 @@ from lexiwatch.llm.common import SPACE, documents, stored, without_spaces
 #: Fewer words than this, or more than this percentage of repeated words, is never kept.
 MIN_WORDS, MAX_REPEATED = 50, 50
 ROUNDS = 50
+#: What is expected of any rule before votes are seen: how often it votes so on good and
+#: on bad texts. It weighs as much as PRIOR_SHARE of the texts.
+EXPECTED = {1: (0.90, 0.5), 0: (0.09, 0.1), -1: (0.01, 0.4)}
+PRIOR_SHARE = 0.2
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -89,38 +93,47 @@ def _vote(value: Column, good: float, bad: float) -> Column:
 
 #: The rules: each turns the measures of a text into a vote.
 RULES: dict[str, Callable[[Column], Column]] = {
-    "long_enough": lambda m: _vote(-m["n_words"], -80, -MIN_WORDS),
     "word_length": lambda m: _vote(F.abs(F.try_divide(m["word_chars"], m["n_words"]) - 6), 3, 6),
     "symbols": lambda m: _vote(F.try_divide(m["n_symbols"], m["n_words"]), 0.02, 0.1),
+    "symbol_chars": lambda m: _vote(F.try_divide(m["n_symbols"], m["word_chars"]), 0.004, 0.02),
     "capitals": lambda m: _vote(F.try_divide(m["n_capitals"], m["word_chars"]), 0.15, 0.3),
     "repeated_words": lambda m: _vote(F.try_divide(m["n_repeat_words"], m["n_words"]), 0.2, 0.4),
     "repeated_lines": lambda m: _vote(F.try_divide(m["n_dup_lines"], m["n_lines"]), 0.1, 0.3),
 }
 
 
-def votes(measured: Column) -> Column:
-    return F.array(*[rule(measured) for rule in RULES.values()])
+def fails(m: Column) -> Column:
+    """Too short, or mostly repeats: rejected whatever the rules say."""
+    return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED * m["n_words"])
+
+
+def votes(m: Column) -> Column:
+    """One vote per rule; null for texts that are rejected anyway, which teach nothing."""
+    return F.when(~fails(m), F.array(*[rule(m) for rule in RULES.values()]))
 
 
 def fit_votes(voted: DataFrame) -> Callable[[Column], Column]:
     """Learn from ``voted`` (votes) how to turn votes into the probability of a good text.
 
     The combinations of votes are counted by Spark; the estimation itself only sees those
-    counts, at most three to the power of the number of rules. It starts from the majority.
+    counts, at most three to the power of the number of rules. At first, texts with any
+    vote against them are taken to be bad.
     """
-    seen = [(row.votes, row["count"]) for row in voted.groupBy("votes").count().orderBy("votes").collect()]
-    good = [1 / (1 + math.exp(-sum(vote))) for vote, _ in seen]
+    seen = [(row.votes, row["count"]) for row in voted.groupBy("votes").count().orderBy("votes").collect()
+            if row.votes is not None]
     total = sum(n for _, n in seen)
+    belief = PRIOR_SHARE * total + 1
+    good = [0.1 if -1 in vote else 0.95 for vote, _ in seen]
     for _ in range(ROUNDS):
         n_good = sum(n * p for (_, n), p in zip(seen, good))
         prior = math.log((n_good + 1) / (total - n_good + 1))
         weights = []  # per rule, the log odds that each vote speaks for a good text
         for j in range(len(RULES)):
-            agree = {v: [1.0, 1.0] for v in (-1, 0, 1)}
+            agree = {v: [belief * g, belief * b] for v, (g, b) in EXPECTED.items()}
             for (vote, n), p in zip(seen, good):
                 agree[vote[j]][0] += n * p
                 agree[vote[j]][1] += n * (1 - p)
-            weights.append({v: math.log(g / (n_good + 3)) - math.log(b / (total - n_good + 3))
+            weights.append({v: math.log(g / (n_good + belief)) - math.log(b / (total - n_good + belief))
                             for v, (g, b) in agree.items()})
         good = [1 / (1 + math.exp(-max(-500, min(500, prior + sum(w[v] for w, v in zip(weights, vote))))))
                 for vote, _ in seen]
@@ -128,18 +141,18 @@ def fit_votes(voted: DataFrame) -> Callable[[Column], Column]:
     def posterior(votes: Column) -> Column:
         odds = F.lit(prior)
         for j, w in enumerate(weights):
-            odds = odds + F.when(votes[j] == 1, w[1]).when(votes[j] == -1, w[-1]).otherwise(w[0])
+            odds = odds + F.when(votes[j] == 1, w[1]).when(votes[j] == -1, w[-1]).when(votes[j] == 0, w[0])
         return 1 / (1 + F.exp(-odds))
 
     return posterior
 
 
 def verdict(posterior: Callable[[Column], Column], m: Column) -> Column:
-    """Struct of the reported measures, ``base_failed``, ``kept`` and ``posterior``."""
-    failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED * m["n_words"])
+    """Struct of the reported measures, ``base_failed``, ``kept`` and ``posterior``, the
+    probability of a good text (null where the text is rejected without a vote)."""
     return let(let(votes(m), posterior), lambda p: F.struct(
         *[m[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-        failed.alias("base_failed"), (~failed & (p >= 0.5)).alias("kept"), p.alias("posterior")))
+        fails(m).alias("base_failed"), F.coalesce(p >= 0.5, F.lit(False)).alias("kept"), p.alias("posterior")))
 
 
 def judge(docs: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ CATEGORY_WORDS = {
 BEGINNINGS = (4, 5, 6)
 WORDS = re.compile(r"[^\W_]+")
 FOLDS = 3
+#: Terms below this chi-square value could well be spread by chance (p > 0.0001).
+CHANCE = 15.1
 
 
 def terms(text: str) -> set[str]:
@@ -63,7 +65,7 @@ def select_terms(labelled: DataFrame, most: int) -> list[str]:
         F.count(F.lit(1)).cast("double").alias("n"), F.sum("toxic").cast("double").alias("t")).where("n >= 3")
     share = size.t / size.n
     chi2 = F.pow(F.col("t") - F.col("n") * share, 2) / (F.col("n") * share * (1 - share))
-    telling = counts.where(F.col("t") > F.col("n") * share).orderBy(chi2.desc(), "term")
+    telling = counts.where((F.col("t") > F.col("n") * share) & (chi2 > CHANCE)).orderBy(chi2.desc(), "term")
     return [r.term for r in telling.limit(most).collect()]
 
 
