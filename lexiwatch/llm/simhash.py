@@ -85,8 +85,7 @@ def near_links(prints: DataFrame) -> DataFrame:
     candidates = stored(visits.join(shared.select("cell"), "cell", "left_semi"), "simhash_cells")
     near = F.concat(F.array("print"), F.transform(flips, lambda bit: F.col("print").bitwiseXOR(bit)))
     values = (candidates.groupBy("print").agg(F.collect_set("cell").alias("cells"))
-              .select("print", "cells", F.explode(near).alias("value"))
-              .where(F.array_contains("cells", _cell(F.col("value")))).select("print", "value"))
+              .select("print", F.explode(F.filter(near, lambda v: F.array_contains("cells", _cell(v)))).alias("value")))
     return _stars(values)
 
 
