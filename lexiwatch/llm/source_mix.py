@@ -107,7 +107,7 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float
     """(document sizes, plan per source) of a mix of ``docs`` (doc_id, text, source)."""
     sizes = stored(docs.select("doc_id", "source", word_count().alias("size"), mix_hash().alias("hash")), "mix_sizes")
     targets = stored(source_targets(sizes, weights, share, most), "mix_targets")
-    return sizes, mix_thresholds(sizes, targets)
+    return sizes, stored(mix_thresholds(sizes, targets), "mix_plan")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
