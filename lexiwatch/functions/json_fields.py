@@ -14,7 +14,14 @@ NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
 def parse_json(c: Column) -> Column:
-    return F.try_parse_json(c)
+    """The text as a variant if it is exactly one JSON value, else null.
+
+    The parser ignores what follows a first value, so the text is parsed as the first
+    element of an array whose second element is its own digest.
+    """
+    digest = F.md5(c)
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, F.variant_get(pair, "$[0]", "variant"))
 
 
 def json_type(v: Column) -> Column:

@@ -29,17 +29,14 @@ def body_validation(body: F.Column):
     return reason, text
 
 
-def parse_requests(requests: DataFrame, keep: tuple[str, ...] = (), dedupe_delay: str = "1 hour") -> DataFrame:
+def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(request_id, service, valid, text, reason, *keep)`` for each distinct request.
 
-    On a stream, retries are dropped within a watermark on ``received_at``
-    (``dedupe_delay``), so de-duplication state is evicted as time advances.
+    On a stream every row comes through, retries included: dropping them there needs a
+    watermark, which would also drop late requests. Stream jobs recognise a retry by its id.
     """
     reason, text = body_validation(F.col("body"))
-    if requests.isStreaming:
-        unique = requests.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        unique = distinct_requests(requests)
+    unique = requests if requests.isStreaming else distinct_requests(requests)
     parsed = unique.select(
         "request_id", "service", *keep, reason.alias("reason"), text.alias("text"))
     return parsed.select("request_id", "service", F.col("reason").isNull().alias("valid"),

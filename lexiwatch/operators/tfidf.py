@@ -122,5 +122,8 @@ def transform(docs: DataFrame, vocab: DataFrame, key_col: str, text_col: str = "
     counts = (known.repartition(key_col)
               .groupBy(key_col, "term_id", "idf").agg(F.count(F.lit(1)).alias("tf")))
     raw = F.col("tf") * F.col("idf")
-    norm = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key_col)))
+    # summed in term order: equal texts get equal weights to the last bit
+    whole = Window.partitionBy(key_col).orderBy("term_id").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    norm = F.sqrt(F.sum(raw * raw).over(whole))
     return counts.select(F.col(key_col), F.col("term_id"), (raw / norm).alias("weight"))

@@ -55,12 +55,12 @@ def ingest_logs(spark: SparkSession, raw: DataFrame, table: str, quarantine: str
 
 
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the raw log table into its parsed event table and read the table back."""
+    """Ingest the raw log table into its parsed event table and read this input's rows back."""
     table = stable_table_dir(spark, "log_events", table_path(data_dir, "container_logs"))
     quarantine = f"{new_work_dir(spark, 'log_ingest')}/quarantine"
     raw = read_table(spark, data_dir, "container_logs")
     ingest_logs(spark, raw, table, quarantine)
-    return spark.read.parquet(table).select(*INGEST_COLUMNS)
+    return spark.read.parquet(table).select(*INGEST_COLUMNS).join(raw.select("line_id"), "line_id", "left_semi")
 
 
 def search_logs(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lexiwatch.functions.text import CleaningConfig, clean_text
 from lexiwatch.operators import logistic, metrics, tfidf
 from lexiwatch.operators.validation import require_columns
-from lexiwatch.session import new_work_dir
+from lexiwatch.session import checkpoint_root, new_work_dir
 from lexiwatch.sources import model_store
 from lexiwatch.sources.tables import read_table
 
@@ -230,7 +230,7 @@ def sentiment_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.col(k).cast("bigint").alias(k) for k in ("tn", "fp", "fn", "tp")])
     r = result.first()
     model_store.append_run_record(
-        spark, f"{new_work_dir(spark, 'run_history')}/runs", uuid.uuid4().hex, "train_evaluate",
+        spark, f"{checkpoint_root(spark)}/lexiwatch/run_history", uuid.uuid4().hex, "train_evaluate",
         params={"C": job.C, "max_features": job.max_features, "ngram_range": job.ngram_range,
                 "min_df": job.min_df, "max_df": job.max_df},
         metrics={k: r[k] for k in ("accuracy", "precision", "recall", "f1")},

@@ -99,10 +99,10 @@ def daily_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.count_if(~F.col("valid")).cast("bigint").alias("rejected"),
         F.count_if(F.col("http_status") >= 500).cast("bigint").alias("server_errors"))
-    preds = M.scored(_predictions(spark, data_dir))
-    p = F.col("probability")
-    pred = preds.groupBy("service", utc_day(F.col("ts")).alias("day")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("predictions"),
+    # unscored predictions count for nothing, but their service and day still get a row
+    p = F.nanvl("probability", F.lit(None).cast("double"))
+    pred = _predictions(spark, data_dir).groupBy("service", utc_day(F.col("ts")).alias("day")).agg(
+        F.count(p).cast("bigint").alias("predictions"),
         F.avg((p >= 0.5).cast("double")).alias("positive_share"),
         F.avg((M.confidence(p) < F.lit(M.LOW_CONFIDENCE)).cast("double")).alias("low_confidence_share"))
     out = req.join(pred, ["service", "day"], "full")

@@ -38,16 +38,21 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 
 
 def batch_writer(out_dir: str, fn: Callable[[DataFrame, int], dict[str, DataFrame]]):
-    """``foreachBatch`` function writing each named output of ``fn`` per batch, idempotently."""
+    """``foreachBatch`` function writing each named output of ``fn`` per batch, idempotently.
+
+    The batch is computed once and read to its end even if all outputs exist already, since
+    its state is only saved when every partition has been read.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        outputs = fn(df, batch_id)
-        for name, out in outputs.items():
+        df.persist()
+        df.count()
+        for name, out in fn(df, batch_id).items():
             target = f"{out_dir}/{name}/batch_id={batch_id}"
-            if path_exists(spark, f"{target}/_SUCCESS"):
-                continue
-            out.write.mode("overwrite").parquet(target)
+            if not path_exists(spark, f"{target}/_SUCCESS"):
+                out.write.mode("overwrite").parquet(target)
+        df.unpersist()
 
     return write
 

@@ -39,6 +39,10 @@ def window_state_fn(window: int = INPUT_WINDOW):
         else:
             old = pd.DataFrame({"ts_us": pd.Series(dtype="int64"), "request_id": pd.Series(dtype="int64"),
                                 "text": pd.Series(dtype="object")})
+        # retries are known by their id; what is older than a full window no longer matters
+        new = new[~new["request_id"].isin(old["request_id"])]
+        if len(old) >= window:
+            new = new[new["ts_us"] >= old["ts_us"].min()]
         allrows = pd.concat([old, new[["ts_us", "request_id", "text"]]], ignore_index=True)
         allrows = allrows.drop_duplicates("request_id").sort_values(["ts_us", "request_id"], ignore_index=True)
         hours = sorted({(int(t) // HOUR_US + 1) * HOUR_US for t in new["ts_us"]})
@@ -74,11 +78,14 @@ def report_batch(job, base):
 
 
 def stream_drift_monitor(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
-                         source: str | None = None) -> DataFrame:
-    """Hourly drift reports per sentiment service from the request stream."""
+                         source: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Hourly drift reports per sentiment service from the request stream.
+
+    A call with the ``work_dir`` of an earlier one resumes where that stopped.
+    """
     job = sentiment_stages(spark, data_dir)
     base = input_baseline(job)
-    work = new_work_dir(spark, "stream_drift")
+    work = work_dir or new_work_dir(spark, "stream_drift")
     stream = table_stream(spark, data_dir, "requests", max_files_per_trigger, path=source)
     valid = valid_sentiment_requests(stream, keep=("received_at",)).select(
         "service", F.unix_micros("received_at").alias("ts_us"), "request_id", "text")

@@ -54,14 +54,16 @@ def stream_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 
 
 def stream_log_metrics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
-                       source: str | None = None) -> DataFrame:
-    work = new_work_dir(spark, "stream_log_metrics")
+                       source: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Windowed log counts; a call with the ``work_dir`` of an earlier one resumes there."""
+    work = work_dir or new_work_dir(spark, "stream_log_metrics")
     start_counts(metric_rows(stream_events(spark, data_dir, max_files_per_trigger, source)),
                  ["metric", "service"], L.HOUR, f"{work}/out", f"{work}/checkpoint", "events")
     final = latest_per_key(read_batches(spark, f"{work}/out", "updates"),
                            ["metric", "service", "window_end"]).select("metric", "service", "window_end", "events")
-    final.write.parquet(f"{work}/metrics")
-    return spark.read.parquet(f"{work}/metrics")
+    metrics = f"{new_work_dir(spark, 'log_metrics')}/metrics"
+    final.write.parquet(metrics)
+    return spark.read.parquet(metrics)
 
 
 def rule_transitions(states: DataFrame) -> DataFrame:
@@ -81,9 +83,12 @@ def rule_transitions(states: DataFrame) -> DataFrame:
 
 
 def stream_alert_rules(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
-                       source: str | None = None, period=ALERT_PERIOD) -> DataFrame:
-    """Per-minute rule counts kept as streaming state; firings evaluated from the settled counts."""
-    work = new_work_dir(spark, "stream_alert_rules")
+                       source: str | None = None, period=ALERT_PERIOD, work_dir: str | None = None) -> DataFrame:
+    """Per-minute rule counts kept as streaming state; firings evaluated from the settled counts.
+
+    A call with the ``work_dir`` of an earlier one resumes where that stopped.
+    """
+    work = work_dir or new_work_dir(spark, "stream_alert_rules")
     matches = L.rule_matches(stream_events(spark, data_dir, max_files_per_trigger, source)).select(
         "rule", L.window_end(F.col("ts"), L.MINUTE).alias("window_end"))
     start_counts(matches, ["rule"], L.MINUTE, f"{work}/out", f"{work}/checkpoint", "n")
@@ -98,7 +103,8 @@ def stream_alert_rules(spark: SparkSession, data_dir: str, max_files_per_trigger
     states = spread.where((F.col("eval_time") >= start) & (F.col("eval_time") <= end)).groupBy(
         "rule", "threshold", "eval_time").agg(F.sum("n").cast("bigint").alias("value")).where(
         F.col("value") > F.col("threshold")).select("rule", "eval_time", "value")
-    states.write.parquet(f"{work}/states")
-    states = spark.read.parquet(f"{work}/states")
-    rule_transitions(states).write.parquet(f"{work}/transitions")
+    settled = new_work_dir(spark, "alert_rules")
+    states.write.parquet(f"{settled}/states")
+    states = spark.read.parquet(f"{settled}/states")
+    rule_transitions(states).write.parquet(f"{settled}/transitions")
     return states

@@ -8,18 +8,32 @@ from pyspark.sql import functions as F
 from lexiwatch.operators import requests as R
 from lexiwatch.plans.sentiment import score_with_stored_model, trained_sentiment
 from lexiwatch.plans.serving import SENTIMENT_PREFIX, prediction_events
-from lexiwatch.session import new_work_dir
+from lexiwatch.session import new_work_dir, path_exists
 from lexiwatch.sources import model_store
 from lexiwatch.streaming.common import batch_writer, read_batches, run_until_caught_up, table_stream
 
 RESULT_COLUMNS = ("request_id", "service", "valid", "reason", "probability", "label", "sentiment")
 
 
-def score_batch(stored: model_store.StoredLinearModel, model_version: str):
+def unanswered(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """One row per request of the batch that no earlier batch has answered.
+
+    A retry repeats the whole row, so only results of the batch's own time range are read.
+    """
+    spark, new = batch.sparkSession, R.distinct_requests(batch)
+    if batch_id == 0 or not path_exists(spark, f"{out_dir}/results"):
+        return new
+    span = batch.agg(F.min("received_at").alias("low"), F.max("received_at").alias("high")).first()
+    earlier = read_batches(spark, out_dir, "results").where(
+        (F.col("batch_id") < batch_id) & F.col("received_at").between(span.low, span.high))
+    return new.join(earlier.select("request_id"), "request_id", "left_anti")
+
+
+def score_batch(stored: model_store.StoredLinearModel, model_version: str, out_dir: str):
     """Per micro-batch: validate bodies, score valid texts, emit events and rejects."""
 
     def fn(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        parsed = R.parse_requests(batch, keep=("received_at",))
+        parsed = R.parse_requests(unanswered(batch, batch_id, out_dir), keep=("received_at",))
         valid = parsed.where("valid")
         scores = score_with_stored_model(stored, valid.select("request_id", "text"), "request_id", "text")
         label = (F.col("probability") >= F.lit(stored.threshold)).cast("int")
@@ -27,7 +41,7 @@ def score_batch(stored: model_store.StoredLinearModel, model_version: str):
             "request_id", "service", "received_at", "probability", label.alias("label"),
             F.when(label == 1, "positive").otherwise("negative").alias("sentiment"))
         results = parsed.join(scored.select("request_id", "probability", "label", "sentiment"),
-                              "request_id", "left").select(*RESULT_COLUMNS).withColumn(
+                              "request_id", "left").select(*RESULT_COLUMNS, "received_at").withColumn(
             "model_version", F.lit(model_version))
         events = prediction_events(scored.withColumnRenamed("received_at", "ts").withColumn(
             "seq", F.col("request_id"))).select(F.col("seq").alias("request_id"), "line")
@@ -38,24 +52,22 @@ def score_batch(stored: model_store.StoredLinearModel, model_version: str):
 
 
 def start_scoring(spark: SparkSession, requests_stream: DataFrame, stored, model_version: str,
-                  out_dir: str, checkpoint: str, dedup_delay: str = "1 hour") -> None:
-    """Score a request stream until it is caught up.
-
-    Client retries repeat the whole row; they are dropped within the
-    watermark delay, whose state is evicted as event time advances.
-    """
-    s = (requests_stream.where(F.col("service").startswith(SENTIMENT_PREFIX))
-         .withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["request_id"]))
-    run_until_caught_up(s.writeStream.foreachBatch(batch_writer(out_dir, score_batch(stored, model_version))),
-                        checkpoint)
+                  out_dir: str, checkpoint: str) -> None:
+    """Score a request stream until it is caught up; late requests are scored like any other."""
+    s = requests_stream.where(F.col("service").startswith(SENTIMENT_PREFIX))
+    run_until_caught_up(
+        s.writeStream.foreachBatch(batch_writer(out_dir, score_batch(stored, model_version, out_dir))), checkpoint)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
-                          source: str | None = None) -> DataFrame:
-    """Score the request table as a stream; returns one row per distinct request."""
+                          source: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Score the request table as a stream; returns one row per distinct request.
+
+    A call with the ``work_dir`` of an earlier one resumes where that stopped.
+    """
     job = trained_sentiment(spark, data_dir)
-    work = new_work_dir(spark, "stream_score")
-    model_path = f"{work}/model"
+    work = work_dir or new_work_dir(spark, "stream_score")
+    model_path = f"{new_work_dir(spark, 'stream_score_model')}/model"
     version = job.save_model(model_path)
     stored = model_store.load_linear_model(spark, model_path)
     stream = table_stream(spark, data_dir, "requests", max_files_per_trigger, path=source)

@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -14,8 +13,6 @@ TABLES = ("reviews", "spam_messages", "requests", "predictions", "container_logs
 def spark():
     from lexiwatch.session import build_session
     session = build_session("lexiwatch-tests", master="local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

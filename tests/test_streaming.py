@@ -12,6 +12,7 @@ from lexiwatch.operators.logs import parse_events, read_container_logs, windowed
 from lexiwatch.sources.tables import read_table
 from lexiwatch.streaming import logs as SL
 from lexiwatch.streaming import monitor as SM
+from lexiwatch.streaming import scoring as SS
 
 
 def _split_by(spark, df, order_col, parts, folder):
@@ -54,3 +55,32 @@ def test_log_metrics_stream_equals_batch(spark, sf0001):
     want = windowed_event_counts(parse_events(read_container_logs(raw)))
     cols = ["metric", "service", "window_end", "events"]
     rows_equal(got.collect(), [tuple(r[c] for c in cols) for r in want.select(*cols).collect()], cols)
+
+
+def _few_requests(spark):
+    """Requests made up for the test: hours out of order, a retry, and bodies that are not one JSON object."""
+    bodies = ['{"text": "a good film"}', '{"text":"a"} x', '{"text":"a"}{"b":1}', '{"text":"a"},', '{"text": 1}', "null",
+              '{"text": "late but valid"}', '{"text": ""}']
+    rows = [(i, "sentiment-api-01", f"2026-03-0{2 + i % 3} {23 - 3 * i % 23:02d}:00:00", b, 200, 1.0, None)
+            for i, b in enumerate(bodies)]
+    return spark.createDataFrame(rows + [rows[0]], "request_id bigint, service string, received_at string, body string, "
+                                 "http_status int, latency_ms double, reply string").withColumn(
+        "received_at", F.to_timestamp("received_at"))
+
+
+def test_scoring_stream_loses_nothing_and_resumes(spark, sf0001):
+    src, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    rows = _few_requests(spark)
+    for part in range(4):  # later files hold earlier requests
+        rows.where((F.col("request_id") % 4 == part) | (F.lit(part == 3) & (F.col("request_id") == 0))).coalesce(1).write.parquet(f"{src}/part={part}")
+    run = lambda: SS.stream_score_requests(spark, sf0001, max_files_per_trigger=1, source=src, work_dir=work)
+    want = {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: "text_not_string", 5: "not_object", 6: None, 7: None}
+    assert {r.request_id: r.reason for r in run().collect()} == want
+    assert spark.read.parquet(f"{work}/out/results").count() == len(want)
+    # a crash after the last batch's outputs, before its commit
+    last = max(int(n) for n in os.listdir(f"{work}/checkpoint/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{work}/checkpoint/commits/{name}"):
+            os.remove(f"{work}/checkpoint/commits/{name}")
+    assert {r.request_id: r.reason for r in run().collect()} == want
+    assert spark.read.parquet(f"{work}/out/results").count() == len(want)
