@@ -123,9 +123,11 @@ def fit_chain(present: np.ndarray, labels: dict[str, np.ndarray], names: list[st
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 300) -> Chain | None:
     """Fit the chain on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1)."""
-    known = docs.join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
-    drawn = known.select("doc_id", "toxic", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    sample = stored(drawn.select("toxic", term_array(text_or_empty()).alias("terms")), "toxicity_sample")
+    drawn = (labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+             .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows))
+    # at most max_rows ids are sent out, so that no text has to move to its label
+    known = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    sample = stored(known.select("toxic", term_array(text_or_empty()).alias("terms")), "toxicity_sample")
     names = select_terms(sample, max_terms)
     if not names:
         return None
