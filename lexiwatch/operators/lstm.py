@@ -1,12 +1,7 @@
 """Sequence classifier: embedding -> LSTM -> (dropout) -> linear -> sigmoid.
 
-The network math is a small NumPy helper that runs inside Spark tasks. Spark
-does the distribution: training rows are hash-sharded, every epoch each
-shard trains locally with Adam (``applyInPandas`` over the shard key) from the
-current broadcast weights, and the epoch's weights are the shard results
-averaged by row count (federated averaging, McMahan et al. 2017). With one
-shard this is ordinary mini-batch training. Scoring is a batched forward pass
-in an iterator pandas UDF over Arrow batches.
+The network math as a small NumPy helper that runs inside Spark tasks;
+``operators/sequence_model.py`` spreads training and scoring over them.
 
 Conventions: gates ordered i, f, g, o; two bias vectors; the padding
 embedding row is zero and never updated; the classifier reads the hidden
@@ -15,35 +10,37 @@ state after all ``max_len`` steps, padding included.
 
 from __future__ import annotations
 
-import io
 from dataclasses import dataclass
 
 import numpy as np
 
-PARAM_NAMES = ("embedding", "w_ih", "w_hh", "b_ih", "b_hh", "w_fc", "b_fc")
-
 
 def _sigmoid(x):
     return 0.5 * (1.0 + np.tanh(0.5 * x))
 
 
-def init_params(vocab_size: int, embed_dim: int = 64, hidden: int = 64, seed: int = 42,
-                pad_idx: int = 0) -> dict[str, np.ndarray]:
+def network_shapes(embed_dim: int, hidden: int) -> dict[str, tuple[int, ...]]:
+    """The weights beside the embedding, whose size does not depend on the vocabulary."""
+    return {"w_ih": (4 * hidden, embed_dim), "w_hh": (4 * hidden, hidden), "b_ih": (4 * hidden,),
+            "b_hh": (4 * hidden,), "w_fc": (hidden,), "b_fc": (1,)}
+
+
+def init_network(embed_dim: int = 64, hidden: int = 64, seed: int = 42) -> dict[str, np.ndarray]:
+    """Uniform weights; the forget gate starts open, so that words survive the padding after them."""
     rng = np.random.default_rng(seed)
     k = 1.0 / np.sqrt(hidden)
-    p = {
-        "embedding": rng.standard_normal((vocab_size, embed_dim)),
-        "w_ih": rng.uniform(-k, k, (4 * hidden, embed_dim)),
-        "w_hh": rng.uniform(-k, k, (4 * hidden, hidden)),
-        "b_ih": rng.uniform(-k, k, 4 * hidden),
-        "b_hh": rng.uniform(-k, k, 4 * hidden),
-        "w_fc": rng.uniform(-k, k, hidden),
-        "b_fc": rng.uniform(-k, k, 1),
-    }
-    p["embedding"][pad_idx] = 0.0
+    p = {name: rng.uniform(-k, k, shape) for name, shape in network_shapes(embed_dim, hidden).items()}
+    p["b_ih"][hidden:2 * hidden] += 1.0
     return p
 
 
+def init_embedding(token_id: int, embed_dim: int = 64, seed: int = 42, pad_idx: int = 0) -> np.ndarray:
+    """A token's first vector, the same in whichever task it is drawn."""
+    if token_id == pad_idx:
+        return np.zeros(embed_dim)
+    return np.random.default_rng([seed, token_id]).standard_normal(embed_dim)
+
+
 def forward(params, ids: np.ndarray, keep_cache: bool = False, dropout_mask=None):
     """Probabilities for a batch of id sequences ``(B, T)``."""
     E, w_ih, w_hh = params["embedding"], params["w_ih"], params["w_hh"]
@@ -111,7 +108,7 @@ def loss_and_grads(params, ids: np.ndarray, y: np.ndarray, dropout: float = 0.0,
 class AdamState:
     m: dict
     v: dict
-    t: int = 0
+    t: float = 0
 
 
 def adam_step(params, grads, state: AdamState, lr=1e-3, b1=0.9, b2=0.999, eps=1e-8, pad_idx=0):
@@ -125,13 +122,11 @@ def adam_step(params, grads, state: AdamState, lr=1e-3, b1=0.9, b2=0.999, eps=1e
     params["embedding"][pad_idx] = 0.0
 
 
-def train_shard(params, ids: np.ndarray, y: np.ndarray, batch_size=32, lr=1e-3, dropout=0.0, seed=0):
-    """One epoch of local Adam on one shard; returns new params, loss sum, correct count."""
-    params = {k: v.copy() for k, v in params.items()}
+def train_rows(params, state: AdamState, ids: np.ndarray, y: np.ndarray, batch_size=32, lr=1e-3, dropout=0.0,
+               seed=0):
+    """One pass of mini-batch Adam over the rows, in place; returns loss sum and correct count."""
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(y))
-    state = AdamState({k: np.zeros_like(v) for k, v in params.items()},
-                      {k: np.zeros_like(v) for k, v in params.items()})
     loss_sum, correct = 0.0, 0
     for start in range(0, len(order), batch_size):
         idx = order[start:start + batch_size]
@@ -139,15 +134,4 @@ def train_shard(params, ids: np.ndarray, y: np.ndarray, batch_size=32, lr=1e-3,
         adam_step(params, grads, state, lr)
         loss_sum += loss * len(idx)
         correct += int(((p > 0.5).astype(float) == y[idx]).sum())
-    return params, loss_sum, correct
-
-
-def pack(params) -> bytes:
-    buf = io.BytesIO()
-    np.savez(buf, **params)
-    return buf.getvalue()
-
-
-def unpack(blob: bytes) -> dict[str, np.ndarray]:
-    with np.load(io.BytesIO(blob)) as z:
-        return {k: z[k] for k in z.files}
+    return loss_sum, correct

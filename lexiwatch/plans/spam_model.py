@@ -1,103 +1,60 @@
-"""Spam sequence model: distributed training, evaluation, history and scoring."""
+"""Spam sequence model: distributed training, evaluation, history, storage and scoring."""
 
 from __future__ import annotations
 
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from lexiwatch.functions.text import clean_text
-from lexiwatch.operators import lstm
-from lexiwatch.operators import metrics
+from lexiwatch.operators import lstm, metrics
 from lexiwatch.operators import requests as R
-from lexiwatch.operators.sequences import encode_sequences
+from lexiwatch.operators import sequence_model as S
+from lexiwatch.plans.sentiment import _source_signature
 from lexiwatch.plans.serving import SPAM_PREFIX
 from lexiwatch.plans.spam import SpamJob
 from lexiwatch.session import new_work_dir
-from lexiwatch.sources.tables import read_table
-
-
-def sequence_scores(df: DataFrame, params_blob, ids_col: str = "input_ids", batch: int = 256):
-    """Probability column from a broadcast weight blob, via an Arrow-batched pandas UDF."""
-
-    @F.pandas_udf(DoubleType())
-    def score(ids: pd.Series) -> pd.Series:
-        params = lstm.unpack(params_blob.value)
-        arr = np.stack(ids.to_numpy()).astype(np.int64) if len(ids) else np.zeros((0, 1), dtype=np.int64)
-        out = [lstm.forward(params, arr[i:i + batch]) for i in range(0, len(arr), batch)]
-        return pd.Series(np.concatenate(out) if out else np.zeros(0))
-
-    return score(F.col(ids_col))
-
-
-def _shard_epoch_fn(blob, epoch: int, cfg: tuple):
-    """The per-shard training step of one epoch, closed over the broadcast weights."""
-    batch_size, lr, dropout, seed = cfg
-
-    def shard_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
-        shard = int(pdf["shard"].iloc[0])
-        pdf = pdf.sort_values("msg_id")
-        ids = np.stack(pdf["input_ids"].to_numpy()).astype(np.int64)
-        y = pdf["label"].to_numpy(dtype=np.float64)
-        new, loss_sum, correct = lstm.train_shard(lstm.unpack(blob.value), ids, y, batch_size, lr,
-                                                  dropout, seed=seed * 7919 + epoch * 104729 + shard)
-        return pd.DataFrame({"shard": [shard], "rows": [len(y)], "loss_sum": [loss_sum],
-                             "correct": [correct], "params": [lstm.pack(new)]})
-
-    return shard_epoch
+from lexiwatch.sources.model_store import SequenceModel, load_sequence_model, save_sequence_model
+from lexiwatch.sources.tables import read_table, table_path
 
 
 class SpamModelJob:
     """Train the sequence classifier on the prepared message sequences."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, shards: int | None = None, epochs: int = 5,
-                 embed_dim: int = 64, hidden: int = 64, dropout: float = 0.0, batch_size: int = 32,
-                 lr: float = 1e-3, seed: int = 42):
+    def __init__(self, spark: SparkSession, data_dir: str, epochs: int = 5, embed_dim: int = 64, hidden: int = 64,
+                 dropout: float = 0.0, batch_size: int = 32, lr: float = 1e-3, seed: int = 42,
+                 threshold: float = 0.5):
         self.spark = spark
         self.prep = SpamJob(spark, data_dir)
-        self.shards = shards or max(1, spark.sparkContext.defaultParallelism)
         self.epochs, self.embed_dim, self.hidden = epochs, embed_dim, hidden
         self.dropout, self.batch_size, self.lr, self.seed = dropout, batch_size, lr, seed
-        self.work = new_work_dir(spark, "spam_model")
-
-    @cached_property
-    def vocab_size(self) -> int:
-        return int(self.prep.vocabulary.agg(F.max("token_id")).first()[0]) + 1
-
-    def _train_rows(self) -> DataFrame:
-        seqs = self.prep.sequences.where(F.col("split") == "train")
-        return seqs.select("msg_id", "input_ids", F.col("label").cast("double").alias("label"),
-                           F.pmod(F.xxhash64("msg_id"), F.lit(self.shards)).cast("int").alias("shard"))
+        self.threshold = threshold
 
     @cached_property
-    def trained(self) -> tuple[dict, list]:
-        sc = self.spark.sparkContext
-        params = lstm.init_params(self.vocab_size, self.embed_dim, self.hidden, self.seed)
-        rows = self._train_rows()
-        history = []
-        cfg = (self.batch_size, self.lr, self.dropout, self.seed)
+    def trained(self) -> tuple[SequenceModel, list]:
+        """The model, and per epoch its number, row count, mean loss and accuracy."""
+        work = new_work_dir(self.spark, "spam_model")
+        seqs = self.prep.sequences.where(F.col("split") == "train").select("msg_id", "input_ids", "label")
+        rows = S.sharded(seqs, "msg_id", seqs.count())
+        start = S.flat_network(lstm.init_network(self.embed_dim, self.hidden, self.seed))
+        network = np.concatenate([start, np.zeros(2 * len(start) + 1)])
+        S.initial_embedding(self.prep.vocabulary, self.embed_dim, self.seed).write.parquet(f"{work}/start")
+        embedding, history = self.spark.read.parquet(f"{work}/start"), []
         for epoch in range(self.epochs):
-            blob = sc.broadcast(lstm.pack(params))
-
-            shard_epoch = _shard_epoch_fn(blob, epoch, cfg)
-
-            res = rows.groupBy("shard").applyInPandas(
-                shard_epoch, "shard int, rows long, loss_sum double, correct long, params binary").collect()
-            total = sum(r["rows"] for r in res)
-            parts = [(r["rows"], lstm.unpack(r["params"])) for r in res]
-            params = {k: sum(w * p[k] for w, p in parts) / total for k in params}
-            params["embedding"][0] = 0.0
-            history.append((epoch, total, sum(r["loss_sum"] for r in res) / total,
-                            sum(r["correct"] for r in res) / total))
-            blob.unpersist()
-        return params, history
+            embedding, network, figures = S.train_epoch(
+                rows, embedding, network, f"{work}/epoch={epoch}", embed_dim=self.embed_dim, hidden=self.hidden,
+                batch_size=self.batch_size, lr=self.lr, dropout=self.dropout, seed=self.seed + epoch)
+            history.append((epoch, *figures))
+        model = SequenceModel(
+            self.prep.vocabulary,
+            embedding.select("token_id", F.slice("vector", 1, self.embed_dim).alias("vector")),
+            S.shaped_network(network, self.embed_dim, self.hidden), self.prep.cleaning, self.prep.max_len,
+            self.threshold)
+        return model, history
 
     @property
-    def params(self) -> dict:
+    def model(self) -> SequenceModel:
         return self.trained[0]
 
     def history_frame(self) -> DataFrame:
@@ -105,46 +62,36 @@ class SpamModelJob:
         best = max(self.trained[1], key=lambda r: (r[3], -r[0]))[0]
         return hist.withColumn("is_best", F.col("epoch") == F.lit(best))
 
-    def save(self, path: str) -> None:
-        rows = [(k, list(v.shape), v.astype(np.float32).ravel().tolist()) for k, v in self.params.items()]
-        self.spark.createDataFrame(rows, "name string, shape array<int>, values array<float>").write.parquet(path)
-
-    def score_sequences(self, seqs: DataFrame) -> DataFrame:
-        blob = self.spark.sparkContext.broadcast(lstm.pack(self.params))
-        return seqs.withColumn("probability", sequence_scores(seqs, blob))
-
-    def score_texts(self, docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
-        cleaned = docs.select(key_col, clean_text(F.col(text_col), self.prep.cleaning).alias("clean_text"))
-        seqs = encode_sequences(cleaned, key_col, "clean_text", self.prep.vocabulary, self.prep.max_len)
-        return self.score_sequences(seqs).select(key_col, "probability")
+    @cached_property
+    def test_scores(self) -> DataFrame:
+        """``(msg_id, label, probability)`` of the test messages."""
+        test = self.prep.sequences.where(F.col("split") == "test")
+        scores = S.score_sequences(test, "msg_id", test.count(), self.model.embedding, self.model.network)
+        path = new_work_dir(self.spark, "spam_test_scores")
+        test.select("msg_id", F.col("label").cast("int").alias("label")).join(scores, "msg_id").write.parquet(path)
+        return self.spark.read.parquet(path)
 
 
 _TRAINED: dict = {}
 
 
 def trained_spam_model(spark: SparkSession, data_dir: str) -> SpamModelJob:
-    from lexiwatch.plans.sentiment import _source_signature
-    from lexiwatch.sources.tables import table_path
+    """The default model for ``data_dir``, trained once per application while the table is unchanged."""
     key = (spark.sparkContext.applicationId, _source_signature(spark, table_path(data_dir, "spam_messages")))
-    job = _TRAINED.get(key)
-    if job is None:
-        job = SpamModelJob(spark, data_dir)
-        job.save(f"{job.work}/model")
-        _TRAINED[key] = job
-    return job
+    if key not in _TRAINED:
+        _TRAINED[key] = SpamModelJob(spark, data_dir)
+    return _TRAINED[key]
 
 
 def spam_lstm_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the train split, evaluate on test (spam when p > 0.5)."""
     job = trained_spam_model(spark, data_dir)
-    test = job.prep.sequences.where(F.col("split") == "test")
-    scored = job.score_sequences(test).withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-    m = metrics.binary_metrics(scored.withColumn("label", F.col("label").cast("int")))
-    n_train = job.trained[1][-1][1] if job.trained[1] else 0
-    return m.select(F.lit(n_train).cast("bigint").alias("n_train"),
+    scored = job.test_scores.withColumn("prediction", (F.col("probability") > job.threshold).cast("int"))
+    m = metrics.binary_metrics(scored)
+    return m.select(F.lit(job.trained[1][-1][1]).cast("bigint").alias("n_train"),
                     (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).cast("bigint").alias("n_test"),
-                    F.lit(job.epochs).alias("epochs"), F.lit(job.shards).alias("shards"),
-                    F.lit(job.vocab_size).cast("bigint").alias("vocab_size"),
+                    F.lit(job.epochs).alias("epochs"),
+                    F.lit(job.prep.vocabulary.count()).cast("bigint").alias("vocab_size"),
                     "accuracy", "precision", "recall", "f1",
                     *[F.col(k).cast("bigint").alias(k) for k in ("tn", "fp", "fn", "tp")])
 
@@ -154,13 +101,29 @@ def spam_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained_spam_model(spark, data_dir).history_frame()
 
 
+def score_messages(model: SequenceModel, valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """probability, label (p >= threshold) and class name of valid requests."""
+    scores = model.score_texts(valid, "request_id", "text")
+    label = (F.col("probability") >= model.threshold).cast("int")
+    return valid.select("request_id", "service", *keep).join(scores, "request_id").select(
+        "request_id", "service", *keep, "probability", label.alias("label"),
+        F.when(label == 1, "spam").otherwise("not_spam").alias("prediction"))
+
+
 def spam_lstm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every valid request of the spam services with the sequence model."""
-    job = trained_spam_model(spark, data_dir)
     reqs = read_table(spark, data_dir, "requests").where(F.col("service").startswith(SPAM_PREFIX))
-    valid = R.parse_requests(reqs).where("valid")
-    scores = job.score_texts(valid.select("request_id", "text"), "request_id", "text")
-    label = (F.col("probability") >= 0.5).cast("int")
-    return valid.select("request_id", "service").join(scores, "request_id").select(
-        "request_id", "service", "probability", label.alias("label"),
-        F.when(label == 1, "spam").otherwise("not_spam").alias("prediction"))
+    return score_messages(trained_spam_model(spark, data_dir).model, R.parse_requests(reqs).where("valid"))
+
+
+def spam_model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the test messages before saving the model and, from their raw text, after reloading it."""
+    job = trained_spam_model(spark, data_dir)
+    path = f"{new_work_dir(spark, 'spam_model_copy')}/model"
+    save_sequence_model(spark, path, job.model)
+    copy = load_sequence_model(spark, path)
+    before = job.test_scores.select("msg_id", F.col("probability").alias("trained_probability"))
+    raw = job.prep.messages.join(before.select("msg_id"), "msg_id", "left_semi")
+    after = copy.score_texts(raw, "msg_id", "text").withColumnRenamed("probability", "reloaded_probability")
+    return before.join(after, "msg_id").withColumn(
+        "label", (F.col("reloaded_probability") >= copy.threshold).cast("int"))

@@ -1,10 +1,11 @@
-"""Linear text models stored as tables in one folder.
+"""Text models stored as tables in one folder.
 
-Layout: ``<path>/version=<k>/{vocabulary,coefficients,settings}``. The settings
+Layout of a linear model: ``<path>/version=<k>/{vocabulary,coefficients,settings}``. The settings
 row (bias, threshold, cleaning flags, n-gram range) is written last and marks
 the version complete. Saving into an existing folder fails unless forced; a
 forced save adds a new version, so no earlier model file is ever removed.
 Loading reads the newest complete version from the written tables alone.
+A sequence model has the tables ``vocabulary``, ``embedding`` and ``settings``.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiwatch.functions.text import CleaningConfig
+from lexiwatch.functions.text import CleaningConfig, clean_text
+from lexiwatch.operators.sequence_model import flat_network, score_sequences, shaped_network
+from lexiwatch.operators.sequences import encode_sequences
 from lexiwatch.session import list_dirs, path_exists
 
 
@@ -82,6 +86,45 @@ def load_linear_model(spark: SparkSession, path: str) -> StoredLinearModel:
         ngram_range=(s["ngram_lo"], s["ngram_hi"]), n_features=s["n_features"], version=version)
 
 
+@dataclass
+class SequenceModel:
+    """Everything needed to score raw text with the sequence classifier."""
+
+    vocabulary: DataFrame  # token, token_id
+    embedding: DataFrame  # token_id, vector
+    network: dict[str, np.ndarray]
+    cleaning: CleaningConfig
+    max_len: int
+    threshold: float
+
+    def score_texts(self, docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
+        """``(key, probability)`` per row; a null text is scored as one without tokens."""
+        cleaned = docs.select(key_col, clean_text(F.col(text_col), self.cleaning).alias("clean_text"))
+        seqs = encode_sequences(cleaned, key_col, "clean_text", self.vocabulary, self.max_len)
+        return score_sequences(seqs, key_col, docs.count(), self.embedding, self.network)
+
+
+def save_sequence_model(spark: SparkSession, path: str, model: SequenceModel) -> None:
+    """Write all model parts under ``path``, which must be new."""
+    if path_exists(spark, path):
+        raise ModelExistsError(f"a model already exists at {path}")
+    hidden, embed_dim = model.network["w_hh"].shape[1], model.network["w_ih"].shape[1]
+    model.vocabulary.select("token", "token_id").write.parquet(f"{path}/vocabulary")
+    model.embedding.select("token_id", "vector").write.parquet(f"{path}/embedding")
+    spark.createDataFrame(
+        [(flat_network(model.network).tolist(), embed_dim, hidden, json.dumps(model.cleaning.as_dict()),
+          model.max_len, model.threshold)],
+        "network array<double>, embed_dim int, hidden int, cleaning string, max_len int, threshold double"
+    ).coalesce(1).write.parquet(f"{path}/settings")
+
+
+def load_sequence_model(spark: SparkSession, path: str) -> SequenceModel:
+    s = spark.read.parquet(f"{path}/settings").first()
+    return SequenceModel(spark.read.parquet(f"{path}/vocabulary"), spark.read.parquet(f"{path}/embedding"),
+                         shaped_network(np.array(s["network"]), s["embed_dim"], s["hidden"]),
+                         CleaningConfig(**json.loads(s["cleaning"])), s["max_len"], s["threshold"])
+
+
 def append_run_record(spark: SparkSession, runs_path: str, run_id: str, stage: str,
                       params: dict, metrics: dict, confusion: list[list[int]]) -> None:
     """Append one run record (params, metrics, confusion matrix) to a run-history table."""
