@@ -74,6 +74,11 @@ def normalize_whitespace(c) -> Column:
     return F.regexp_replace(c, " ([?!])", "$1")
 
 
+def trim_whitespace(c) -> Column:
+    """Remove whitespace at both ends."""
+    return F.regexp_replace(_col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+
+
 def clean_text(c, config: CleaningConfig | None = None) -> Column:
     """Lowercase, strip tags, decode entities, normalise whitespace -- in that order."""
     config = config or CleaningConfig()

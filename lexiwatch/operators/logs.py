@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiwatch.functions import json_fields as J
+from lexiwatch.functions.text import trim_whitespace
+from lexiwatch.functions.timeparts import utc_day
 
 MINUTE = 60
 HOUR = 3600
@@ -212,6 +214,29 @@ def session_starts(lines: DataFrame, seconds: int = MINUTE) -> DataFrame:
         F.lit("ui").alias("app"), "window_end", "sessions")
 
 
+ERROR_MARK = " | ERROR | "
+
+
+def error_summary(raw: DataFrame) -> DataFrame:
+    """Logged errors per container, UTC day, message and exception type (null without a traceback).
+
+    A record delivered again counts once. Only records that may hold an error are compared and
+    parsed: the mark stands in them as it is, or with characters escaped by their code.
+    """
+    may_hold = F.col("raw").contains(ERROR_MARK) | F.col("raw").contains("\\u")
+    parts = F.split("line", "\n")
+    errors = read_container_logs(raw.where(may_hold).dropDuplicates(["container", "raw"])).withColumn(
+        "parts", parts).where(F.col("parts")[0].contains(ERROR_MARK))
+    told = F.filter("parts", lambda p: trim_whitespace(p) != "")
+    traced = F.exists(F.slice("parts", 2, F.greatest(F.size("parts"), F.lit(1))), lambda p: p.startswith("Traceback"))
+    return errors.select(
+        "container", "ts", utc_day(F.col("ts")).alias("day"),
+        trim_whitespace(F.split(F.col("parts")[0], r" \| ERROR \| ", 2)[1]).alias("message"),
+        F.when(traced, trim_whitespace(F.substring_index(F.element_at(told, -1), ":", 1))).alias("exception")
+    ).groupBy("container", "day", "message", "exception").agg(
+        F.count(F.lit(1)).alias("errors"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
 def latest_status(counts: DataFrame, metric: str = "drift_detected", green_below: int = 1,
                   red_from: int = 10) -> DataFrame:
     """Latest non-empty window of a metric per service, banded green / yellow / red."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexiwatch.operators.monitor import POSITIVE_THRESHOLD, confidence, low_confidence
+
 EVAL_STAGES = ("eval", "spam_eval")
 CANDIDATE_LIMIT = 200
 
@@ -56,12 +58,50 @@ def latest_metric_values(run_metrics: DataFrame, keys) -> DataFrame:
         F.max_by("value", F.struct("timestamp", "step", "value")).alias("value"))
 
 
-def production_model_metrics(production: DataFrame, run_metrics: DataFrame,
-                             names=("accuracy", "precision", "recall", "f1")) -> DataFrame:
+EVAL_METRICS = ("accuracy", "precision", "recall", "f1")
+
+
+def wide_metrics(run_metrics: DataFrame, names=EVAL_METRICS) -> DataFrame:
+    """``(run_id, *names)``: a run's logged metrics, null where never logged."""
     vals = latest_metric_values(run_metrics, names)
-    wide = vals.groupBy("run_id").pivot("key", list(names)).agg(F.first("value"))
-    return production.join(wide, "run_id", "left").select(
-        "experiment_id", "stage", "run_id", *[F.col(n).cast("double").alias(n) for n in names])
+    return vals.groupBy("run_id").pivot("key", list(names)).agg(F.first("value")).select(
+        "run_id", *[F.col(n).cast("double").alias(n) for n in names])
+
+
+def production_model_metrics(production: DataFrame, run_metrics: DataFrame, names=EVAL_METRICS) -> DataFrame:
+    return production.join(wide_metrics(run_metrics, names), "run_id", "left").select(
+        "experiment_id", "stage", "run_id", *names)
+
+
+def evaluation_history(runs: DataFrame, run_metrics: DataFrame, records: DataFrame) -> DataFrame:
+    """All evaluation runs with their metrics: those of ``runs``, then the recorded ones.
+
+    A run id recorded several times counts once, by its newest record; one that ``runs``
+    holds already stays as it is there.
+    """
+    columns = ["run_id", "experiment_id", "stage", "start_time", *EVAL_METRICS]
+    logged = eval_candidates(runs).join(wide_metrics(run_metrics), "run_id", "left").select(*columns)
+    newest = records.join(runs.select("run_id"), "run_id", "left_anti").groupBy("run_id").agg(
+        F.max_by(F.struct("experiment_id", "stage", "start_time", "metrics"), "logged_at").alias("r"))
+    return logged.unionByName(newest.select("run_id", "r.*").select(
+        *columns[:4], *[F.try_element_at("metrics", F.lit(n)).alias(n) for n in EVAL_METRICS]))
+
+
+def served_model_report(scored: DataFrame, runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
+    """Traffic, positive share and confidence per model that served, beside its logged test metrics."""
+    p = F.col("probability")
+    served = scored.groupBy("model_run_id").agg(
+        F.count(F.lit(1)).alias("predictions"), F.countDistinct("service").alias("services"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.avg((p >= POSITIVE_THRESHOLD).cast("double")).alias("positive_share"),
+        F.avg(confidence(p)).alias("avg_confidence"),
+        F.avg(low_confidence(p).cast("double")).alias("low_confidence_share"))
+    known = runs.select("run_id", "experiment_id", F.try_element_at("tags", F.lit("stage")).alias("stage")).join(
+        wide_metrics(run_metrics, ("accuracy", "f1")), "run_id", "left")
+    current = production_run(runs).select("run_id", F.lit(True).alias("current")).distinct()
+    return served.join(known.join(current, "run_id", "left"), F.col("model_run_id") == F.col("run_id"), "left").select(
+        *served.columns, "experiment_id", "stage", "accuracy", "f1",
+        F.coalesce("current", F.lit(False)).alias("in_production"))
 
 
 def training_history(run_metrics: DataFrame) -> DataFrame:

@@ -63,6 +63,11 @@ def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).select(*INGEST_COLUMNS).join(raw.select("line_id"), "line_id", "left_semi")
 
 
+def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why calls fail: logged errors by container, day, message and exception type."""
+    return L.error_summary(read_table(spark, data_dir, "container_logs"))
+
+
 def search_logs(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     return L.search_events(_events(spark, data_dir), "monitoring_alert", "sentiment-api", "Low confidence", limit)
 

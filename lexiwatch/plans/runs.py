@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexiwatch.operators import metrics
 from lexiwatch.operators import runs as R
-from lexiwatch.session import new_work_dir
-from lexiwatch.sources.tables import read_table
+from lexiwatch.operators.monitor import scored
+from lexiwatch.plans import sentiment
+from lexiwatch.session import new_work_dir, stable_table_dir
+from lexiwatch.sources.tables import read_table, table_path
 
 
 def production_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +34,34 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.training_history(read_table(spark, data_dir, "run_metrics"))
 
 
+def served_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the models that served predictions with each other and with their test metrics."""
+    return R.served_model_report(scored(read_table(spark, data_dir, "predictions")),
+                                 read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "run_metrics"))
+
+
+# Start times (ms) under which the two evaluations stand in the history.
+BASELINE_START = 1774828800000
+CLASSIFIER_START = 1774828800001
+
+
+def evaluation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the baseline's and the classifier's evaluation, then list all evaluation runs so far.
+
+    The records stay in one table per run history; a later call renews them.
+    """
+    history = stable_table_dir(spark, "evaluations", table_path(data_dir, "runs"))
+    baseline = sentiment.majority_metrics(spark, data_dir).first()
+    sentiment.record_evaluation(spark, history, "baseline", "eval", {"majority_label": baseline["majority_label"]},
+                                baseline, experiment_id="1", start_time=BASELINE_START)
+    job = sentiment.trained_sentiment(spark, data_dir)
+    sentiment.record_evaluation(spark, history, "classifier", "eval", job.params,
+                                metrics.with_binary_metrics(job.counts).first(), experiment_id="1",
+                                start_time=CLASSIFIER_START)
+    return R.evaluation_history(read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "run_metrics"),
+                                spark.read.parquet(history))
+
+
 def production_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.production_changes(read_table(spark, data_dir, "runs"))
 

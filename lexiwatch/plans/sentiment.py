@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lexiwatch.functions.text import CleaningConfig, clean_text
@@ -54,6 +54,11 @@ class SentimentJob:
         self.C = C
         self.threshold = threshold
 
+    @property
+    def params(self) -> dict:
+        return {"C": self.C, "max_features": self.max_features, "ngram_range": self.ngram_range,
+                "min_df": self.min_df, "max_df": self.max_df}
+
     @cached_property
     def reviews(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "reviews")
@@ -221,7 +226,6 @@ def sentiment_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     job = trained_sentiment(spark, data_dir)
     model = job.model
     job.save_model(f"{new_work_dir(spark, 'sentiment_model')}/model")
-    c = job.counts.first()
     result = metrics.with_binary_metrics(job.counts).select(
         F.lit(model.train_rows).cast("bigint").alias("n_train"),
         (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).cast("bigint").alias("n_test"),
@@ -229,15 +233,19 @@ def sentiment_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
         "accuracy", "precision", "recall", "f1",
         *[F.col(k).cast("bigint").alias(k) for k in ("tn", "fp", "fn", "tp")])
     r = result.first()
-    model_store.append_run_record(
-        spark, f"{checkpoint_root(spark)}/lexiwatch/run_history", uuid.uuid4().hex, "train_evaluate",
-        params={"C": job.C, "max_features": job.max_features, "ngram_range": job.ngram_range,
-                "min_df": job.min_df, "max_df": job.max_df},
-        metrics={k: r[k] for k in ("accuracy", "precision", "recall", "f1")},
-        confusion=[[c["tn"], c["fp"]], [c["fn"], c["tp"]]])
+    record_evaluation(spark, f"{checkpoint_root(spark)}/lexiwatch/run_history", uuid.uuid4().hex, "train_evaluate",
+                      job.params, r)
     return spark.createDataFrame([r], result.schema)
 
 
+def record_evaluation(spark: SparkSession, history: str, run_id: str, stage: str, params: dict, result: Row,
+                      **about) -> None:
+    """Append an evaluation to a run history, from one row of binary metrics and counts."""
+    model_store.append_run_record(
+        spark, history, run_id, stage, params, {k: result[k] for k in ("accuracy", "precision", "recall", "f1")},
+        [[result["tn"], result["fp"]], [result["fn"], result["tp"]]], **about)
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight per vocabulary term and the bias (term_id -1) of the fitted model."""
     job = trained_sentiment(spark, data_dir)
@@ -277,17 +285,21 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "check string, value double, threshold double, passed boolean")
 
 
-def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the most frequent training label (smaller on a tie) for every test row."""
+def majority_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics and counts of answering every test row with the commonest training label (smaller on a tie)."""
     reviews = read_table(spark, data_dir, "reviews").where(F.col("label").isin(0, 1))
     majority = reviews.where(F.col("split") == "train").agg(
         F.mode("label", deterministic=True).alias("m")).first()["m"]
     test = reviews.where(F.col("split") == "test").withColumn("prediction", F.lit(majority))
-    out = metrics.binary_metrics(test).select(
-        F.lit(majority).cast("int").alias("majority_label"),
+    return metrics.binary_metrics(test).withColumn("majority_label", F.lit(majority).cast("int"))
+
+
+def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the most frequent training label (smaller on a tie) for every test row."""
+    return majority_metrics(spark, data_dir).select(
+        "majority_label",
         (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).cast("bigint").alias("test_rows"),
         "accuracy", "precision", "recall", "f1")
-    return out
 
 
 def spot_check(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 42) -> DataFrame:

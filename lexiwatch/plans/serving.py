@@ -70,6 +70,18 @@ def sentiment_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(job, valid_sentiment_requests(_requests(spark, data_dir)))
 
 
+def replay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service, how often the newly trained model would answer logged requests otherwise than was served."""
+    served = R.normalize_replies(_requests(spark, data_dir).where(F.col("service").startswith(SENTIMENT_PREFIX))) \
+        .where(F.col("probability").isNotNull()).select("request_id", F.col("probability").alias("served"))
+    p, was = F.col("probability"), F.col("served")
+    return sentiment_batch_scoring(spark, data_dir).join(served, "request_id").groupBy("service").agg(
+        F.count(F.lit(1)).alias("compared"), F.count_if((p >= 0.5) == (was >= 0.5)).alias("agreed"),
+        F.count_if((p >= 0.5) & (was < 0.5)).alias("to_positive"),
+        F.count_if((p < 0.5) & (was >= 0.5)).alias("to_negative"),
+        F.avg(F.abs(p - was)).alias("mean_abs_change"))
+
+
 # Start of the second half of the period (the current side of tabular drift).
 PERIOD_MIDPOINT = "2026-03-16T00:00:00Z"
 

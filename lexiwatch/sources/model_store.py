@@ -126,11 +126,12 @@ def load_sequence_model(spark: SparkSession, path: str) -> SequenceModel:
 
 
 def append_run_record(spark: SparkSession, runs_path: str, run_id: str, stage: str,
-                      params: dict, metrics: dict, confusion: list[list[int]]) -> None:
+                      params: dict, metrics: dict, confusion: list[list[int]], experiment_id: str | None = None,
+                      start_time: int | None = None) -> None:
     """Append one run record (params, metrics, confusion matrix) to a run-history table."""
-    row = [(run_id, stage, {k: str(v) for k, v in params.items()},
+    row = [(run_id, experiment_id, start_time, stage, {k: str(v) for k, v in params.items()},
             {k: float(v) for k, v in metrics.items()}, confusion)]
     df = spark.createDataFrame(
-        row, "run_id string, stage string, params map<string,string>, metrics map<string,double>, "
-             "confusion_matrix array<array<bigint>>")
+        row, "run_id string, experiment_id string, start_time bigint, stage string, params map<string,string>, "
+             "metrics map<string,double>, confusion_matrix array<array<bigint>>")
     df.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(runs_path)
