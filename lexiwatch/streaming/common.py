@@ -37,9 +37,11 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(stream_source_path(path))
 
 
-def batch_writer(out_dir: str, fn: Callable[[DataFrame, int], dict[str, DataFrame]]):
+def batch_writer(out_dir: str, fn: Callable[[DataFrame, int], dict]):
     """``foreachBatch`` function writing each named output of ``fn`` per batch, idempotently.
 
+    An output is a DataFrame, or a function that derives it from the first output as written.
+
     The batch is computed once and read to its end even if all outputs exist already, since
     its state is only saved when every partition has been read.
     """
@@ -48,9 +50,13 @@ def batch_writer(out_dir: str, fn: Callable[[DataFrame, int], dict[str, DataFram
         spark = df.sparkSession
         df.persist()
         df.count()
-        for name, out in fn(df, batch_id).items():
+        outputs = fn(df, batch_id)
+        first = f"{out_dir}/{next(iter(outputs))}/batch_id={batch_id}"
+        for name, out in outputs.items():
             target = f"{out_dir}/{name}/batch_id={batch_id}"
             if not path_exists(spark, f"{target}/_SUCCESS"):
+                if callable(out):
+                    out = out(spark.read.parquet(first))
                 out.write.mode("overwrite").parquet(target)
         df.unpersist()
 

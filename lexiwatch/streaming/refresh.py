@@ -1,46 +1,109 @@
-"""Serving-model refresh for streaming scorers.
+"""Scoring streams that follow the production model.
 
-``ServingModel`` resolves the production run of an experiment and stage at
-each micro-batch, loads that run's model tables, and keeps serving the
-previous model when a load fails. Scored rows carry the run id that scored them.
+``ServingModels`` knows from the run history which run was in production at which time, and
+loads a run's model when a request first needs it. Requests are scored by the model of their
+own time, so it makes no difference when, how often or in which batch they arrive.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiwatch.operators.runs import production_changes, production_run
+from lexiwatch.operators import requests as R
+from lexiwatch.operators.runs import production_changes
+from lexiwatch.plans.sentiment import score_with_stored_model
+from lexiwatch.plans.serving import SENTIMENT_PREFIX
+from lexiwatch.session import new_work_dir
+from lexiwatch.sources.model_store import StoredLinearModel
 from lexiwatch.sources.tables import read_table
+from lexiwatch.streaming.common import batch_writer, read_batches, run_until_caught_up, table_stream
+from lexiwatch.streaming.scoring import unanswered
 
 
-class ServingModel:
-    def __init__(self, experiment_id: str, stage: str, loader: Callable[[str], object]):
-        self.experiment_id = experiment_id
-        self.stage = stage
-        self.loader = loader
-        self.run_id: str | None = None
-        self.model = None
-        self.failures: list[tuple[str, str]] = []
-
-    def refresh(self, runs: DataFrame) -> str | None:
-        """Switch to the current production run if it changed; keep the old model on failure."""
-        row = production_run(runs).where(
-            (F.col("experiment_id") == self.experiment_id) & (F.col("stage") == self.stage)).first()
-        target = row["run_id"] if row else None
-        if target is not None and target != self.run_id:
-            try:
-                model = self.loader(target)
-            except Exception as exc:  # a broken model folder must not stop scoring
-                self.failures.append((target, repr(exc)))
-            else:
-                self.model, self.run_id = model, target
-        return self.run_id
-
-    def stamp(self, scored: DataFrame) -> DataFrame:
-        return scored.withColumn("model_run_id", F.lit(self.run_id).cast("string"))
+class ServingModels:
+    """The models of one stage over time. A run whose model cannot be loaded never takes over."""
+
+    def __init__(self, load: Callable[[str], StoredLinearModel], stage: str = "eval"):
+        self.load, self.stage = load, stage
+        self.models: dict[str, StoredLinearModel | None] = {}
+        self.switches: list[tuple[int, str]] = []
+
+    def refresh(self, runs: DataFrame) -> None:
+        """Read the switches so far, one per change of the production model."""
+        changes = production_changes(runs).where(F.col("stage") == self.stage).select("from_time", "run_id").collect()
+        self.switches = sorted((c["from_time"], c["run_id"]) for c in changes)
+
+    def run_at(self, t: Column) -> Column:
+        """The run that serves at ``t``; null before the first."""
+        usable = [s for s in self.switches if self.models.get(s[1], True) is not None]
+        if not usable:
+            return F.lit(None).cast("string")
+        starts = F.array(*[F.struct(F.lit(at * 1000).alias("at"), F.lit(run).alias("run")) for at, run in usable])
+        return F.try_element_at(F.filter(starts, lambda s: s["at"] <= F.unix_micros(t)), F.lit(-1))["run"]
+
+    def assign(self, valid: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Add ``run_id``, and list the runs met; all of them are loaded."""
+        while True:
+            assigned = valid.withColumn("run_id", self.run_at(F.col("received_at")))
+            met = [r["run_id"] for r in assigned.select("run_id").distinct().collect() if r["run_id"]]
+            for run in set(met) - set(self.models):
+                try:
+                    self.models[run] = self.load(run)
+                except Exception:
+                    logging.getLogger(__name__).exception("no model for run %s; the one before it stays", run)
+                    self.models[run] = None
+            if all(self.models[run] is not None for run in met):
+                return assigned, sorted(met)
+
+
+def scored_by_time(models: ServingModels, valid: DataFrame) -> DataFrame:
+    """``(request_id, service, received_at, run_id, probability, label)`` of valid requests."""
+    assigned, met = models.assign(valid)
+    parts = []
+    for run in met:
+        model = models.models[run]
+        label = (F.col("probability") >= model.threshold).cast("int")
+        parts.append(score_with_stored_model(model, assigned.where(F.col("run_id") == run), "request_id", "text")
+                     .select("request_id", "probability", label.alias("label")))
+    columns = assigned.select("request_id", "service", "received_at", "run_id")
+    if not parts:
+        return columns.select("*", F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("label"))
+    return columns.join(reduce(DataFrame.unionByName, parts), "request_id", "left")
+
+
+def events(results: DataFrame) -> DataFrame:
+    """A prediction event per scored request, naming the run that scored it."""
+    event = F.struct("service", F.lit("prediction").alias("event"), F.lit(1).alias("version"), "probability", "label",
+                     "run_id")
+    return results.where(F.col("run_id").isNotNull()).select("request_id", F.to_json(event).alias("line"))
+
+
+def score_with_refresh(spark: SparkSession, data_dir: str, load: Callable[[str], StoredLinearModel],
+                       max_files_per_trigger: int | None = None, source: str | None = None,
+                       work_dir: str | None = None) -> DataFrame:
+    """Score the sentiment requests as a stream, each with the model in production when it was received.
+
+    ``load`` returns a run's model. Every micro-batch reads the run history anew. A call with the
+    ``work_dir`` of an earlier one resumes where that stopped.
+    """
+    work = work_dir or new_work_dir(spark, "stream_refresh")
+    models = ServingModels(load)
+
+    def fn(batch: DataFrame, batch_id: int) -> dict:
+        models.refresh(read_table(spark, data_dir, "runs"))
+        parsed = R.parse_requests(unanswered(batch, batch_id, f"{work}/out"), keep=("received_at",))
+        return {"results": scored_by_time(models, parsed.where("valid")), "events": events}
+
+    stream = table_stream(spark, data_dir, "requests", max_files_per_trigger, path=source).where(
+        F.col("service").startswith(SENTIMENT_PREFIX))
+    run_until_caught_up(stream.writeStream.foreachBatch(batch_writer(f"{work}/out", fn)), f"{work}/checkpoint")
+    return read_batches(spark, f"{work}/out", "results").dropDuplicates(["request_id"]).select(
+        "request_id", "service", "run_id", "probability", "label")
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

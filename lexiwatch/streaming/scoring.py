@@ -1,18 +1,21 @@
-"""Streaming scoring of requests with the review classifier."""
+"""Streaming scoring of requests with the review and the message classifier."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiwatch.operators import requests as R
 from lexiwatch.plans.sentiment import score_with_stored_model, trained_sentiment
-from lexiwatch.plans.serving import SENTIMENT_PREFIX, prediction_events
+from lexiwatch.plans.serving import SENTIMENT_PREFIX, SPAM_PREFIX, prediction_events
+from lexiwatch.plans.spam_model import score_messages, trained_spam_model
 from lexiwatch.session import new_work_dir, path_exists
 from lexiwatch.sources import model_store
 from lexiwatch.streaming.common import batch_writer, read_batches, run_until_caught_up, table_stream
 
-RESULT_COLUMNS = ("request_id", "service", "valid", "reason", "probability", "label", "sentiment")
+RESULT_COLUMNS = ("request_id", "service", "valid", "reason", "probability", "label")
 
 
 def unanswered(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
@@ -29,47 +32,70 @@ def unanswered(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
     return new.join(earlier.select("request_id"), "request_id", "left_anti")
 
 
-def score_batch(stored: model_store.StoredLinearModel, model_version: str, out_dir: str):
-    """Per micro-batch: validate bodies, score valid texts, emit events and rejects."""
+def events(results: DataFrame) -> DataFrame:
+    """A prediction event per scored request."""
+    scored = results.where("valid").select(F.col("request_id").alias("seq"), "service",
+                                           F.col("received_at").alias("ts"), "probability")
+    return prediction_events(scored).select(F.col("seq").alias("request_id"), "line")
+
+
+def rejects(results: DataFrame) -> DataFrame:
+    return results.where(~F.col("valid")).select("request_id", "service", "received_at", "reason")
+
+
+def score_batch(score: Callable[[DataFrame], DataFrame], out_dir: str):
+    """Per micro-batch: validate bodies, score valid texts, emit events and rejects.
 
-    def fn(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    ``score`` takes the valid requests and returns request_id and the columns to add.
+    """
+
+    def fn(batch: DataFrame, batch_id: int) -> dict:
         parsed = R.parse_requests(unanswered(batch, batch_id, out_dir), keep=("received_at",))
-        valid = parsed.where("valid")
-        scores = score_with_stored_model(stored, valid.select("request_id", "text"), "request_id", "text")
-        label = (F.col("probability") >= F.lit(stored.threshold)).cast("int")
-        scored = valid.select("request_id", "service", "received_at").join(scores, "request_id").select(
-            "request_id", "service", "received_at", "probability", label.alias("label"),
-            F.when(label == 1, "positive").otherwise("negative").alias("sentiment"))
-        results = parsed.join(scored.select("request_id", "probability", "label", "sentiment"),
-                              "request_id", "left").select(*RESULT_COLUMNS, "received_at").withColumn(
-            "model_version", F.lit(model_version))
-        events = prediction_events(scored.withColumnRenamed("received_at", "ts").withColumn(
-            "seq", F.col("request_id"))).select(F.col("seq").alias("request_id"), "line")
-        rejected = parsed.where(~F.col("valid")).select("request_id", "service", "received_at", "reason")
-        return {"results": results, "events": events, "rejected": rejected}
+        results = parsed.drop("text").join(score(parsed.where("valid")), "request_id", "left")
+        return {"results": results, "events": events, "rejected": rejects}
 
     return fn
 
 
-def start_scoring(spark: SparkSession, requests_stream: DataFrame, stored, model_version: str,
-                  out_dir: str, checkpoint: str) -> None:
-    """Score a request stream until it is caught up; late requests are scored like any other."""
-    s = requests_stream.where(F.col("service").startswith(SENTIMENT_PREFIX))
-    run_until_caught_up(
-        s.writeStream.foreachBatch(batch_writer(out_dir, score_batch(stored, model_version, out_dir))), checkpoint)
+def start_scoring(requests_stream: DataFrame, prefix: str, score, work: str) -> DataFrame:
+    """Score the services named ``prefix``... until the stream is caught up; returns all results so far.
+
+    Late requests are scored like any other.
+    """
+    s = requests_stream.where(F.col("service").startswith(prefix))
+    run_until_caught_up(s.writeStream.foreachBatch(batch_writer(f"{work}/out", score_batch(score, f"{work}/out"))),
+                        f"{work}/checkpoint")
+    return read_batches(requests_stream.sparkSession, f"{work}/out", "results").dropDuplicates(["request_id"])
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
                           source: str | None = None, work_dir: str | None = None) -> DataFrame:
-    """Score the request table as a stream; returns one row per distinct request.
+    """Score the request table as a stream with the review classifier; one row per distinct request.
 
     A call with the ``work_dir`` of an earlier one resumes where that stopped.
     """
     job = trained_sentiment(spark, data_dir)
-    work = work_dir or new_work_dir(spark, "stream_score")
     model_path = f"{new_work_dir(spark, 'stream_score_model')}/model"
     version = job.save_model(model_path)
     stored = model_store.load_linear_model(spark, model_path)
+
+    def score(valid: DataFrame) -> DataFrame:
+        label = (F.col("probability") >= F.lit(stored.threshold)).cast("int")
+        return score_with_stored_model(stored, valid, "request_id", "text").select(
+            "request_id", "probability", label.alias("label"),
+            F.when(label == 1, "positive").otherwise("negative").alias("sentiment"),
+            F.lit(f"{model_path}#{version}").alias("model_version"))
+
+    stream = table_stream(spark, data_dir, "requests", max_files_per_trigger, path=source)
+    return start_scoring(stream, SENTIMENT_PREFIX, score, work_dir or new_work_dir(spark, "stream_score")).select(
+        *RESULT_COLUMNS, "sentiment")
+
+
+def stream_score_messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                          source: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Score the requests of the spam services as a stream with the message classifier."""
+    model = trained_spam_model(spark, data_dir).model
     stream = table_stream(spark, data_dir, "requests", max_files_per_trigger, path=source)
-    start_scoring(spark, stream, stored, f"{model_path}#{version}", f"{work}/out", f"{work}/checkpoint")
-    return read_batches(spark, f"{work}/out", "results").dropDuplicates(["request_id"]).select(*RESULT_COLUMNS)
+    return start_scoring(stream, SPAM_PREFIX, lambda valid: score_messages(model, valid).drop("service"),
+                         work_dir or new_work_dir(spark, "stream_score_messages")).select(
+        *RESULT_COLUMNS, "prediction")
