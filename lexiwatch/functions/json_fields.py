@@ -67,9 +67,12 @@ def as_double(v: Column) -> Column:
     return F.variant_get(v, "$", "double")
 
 
-def json_text(v: Column) -> Column:
-    """A JSON string's value, or the JSON text of any other value."""
-    return F.when(is_string(v), as_string(v)).otherwise(F.to_json(v))
+def json_text(v: Column, source: Column, path: str) -> Column:
+    """A JSON string's value, or the text of any other value, read at ``path`` of the ``source``.
+
+    A variant stores 1.0 as 1 and sorts the members of objects, so it can't give the text.
+    """
+    return F.when(is_string(v), as_string(v)).when(v.isNotNull(), F.get_json_object(source, path))
 
 
 def object_values(v: Column) -> Column:

@@ -53,10 +53,13 @@ def normalize_replies(requests: DataFrame) -> DataFrame:
     percentage; anything but a number is null. A missing label is inferred
     from the probability at 0.5 ('spam' / 'ham').
     """
-    v = J.parse_json(F.col("reply"))
-    raw_label = F.coalesce(*[J.non_null(J.member(v, k)) for k in ("label", "prediction", "class")])
-    picked = F.when(J.is_array(raw_label), J.non_null(J.first_element(raw_label))).otherwise(raw_label)
-    label = F.when(picked.isNotNull(), J.json_text(picked))
+    v, reply = F.col("__reply"), F.col("reply")
+    label = F.lit(None).cast("string")
+    for name in ("class", "prediction", "label"):  # the last one named wins
+        said = J.non_null(J.member(v, name))
+        text = F.when(J.is_array(said), J.json_text(J.non_null(J.first_element(said)), reply, f"$.{name}[0]")) \
+            .otherwise(J.json_text(said, reply, f"$.{name}"))
+        label = F.when(said.isNotNull(), text).otherwise(label)
 
     p = J.member(v, "probability")
     spam = J.member(p, "spam")
@@ -70,7 +73,8 @@ def normalize_replies(requests: DataFrame) -> DataFrame:
              .when(J.is_number(p), J.as_double(p)))
     prob = F.when(value > 1, value / F.lit(100.0)).otherwise(value)
 
-    out = distinct_requests(requests).where(J.is_object(J.parse_json(F.col("reply")))).select(
+    parsed = distinct_requests(requests).withColumn("__reply", J.parse_json(reply))
+    out = parsed.where(J.is_object(v)).select(
         "request_id", "service", label.alias("label"), prob.alias("probability"))
     inferred = F.when(F.col("probability") >= 0.5, F.lit("spam")).otherwise(F.lit("ham"))
     return out.withColumn("label", F.when(F.col("label").isNull() & F.col("probability").isNotNull(),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexiwatch.functions.timeparts import utc_day
 from lexiwatch.operators import logs as L
-from lexiwatch.session import new_work_dir, stable_table_dir
+from lexiwatch.session import new_work_dir, path_exists, stable_table_dir
 from lexiwatch.sources.tables import read_table, table_path
 
 # Evaluation period of the log alert rules (every whole minute, inclusive).
@@ -40,27 +40,34 @@ INGEST_COLUMNS = ("line_id", "date", "container", "ts", "is_event", "service", "
                   "metric", "p_value", "probability")
 
 
-def ingest_logs(spark: SparkSession, raw: DataFrame, table: str, quarantine: str) -> None:
-    """Parse raw records into ``table`` partitioned by date and container.
+def ingest_logs(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
+    """Parse raw records into ``table``, partitioned by date and container; returns their rows.
 
-    Dynamic partition overwrite replaces exactly the (date, container)
-    partitions present in this input, so a rerun refreshes them without
-    duplicating rows and leaves other dates untouched.
+    Only the partitions that this input has lines for are written again. Their earlier lines
+    stay, and a line that comes again replaces itself: neither reruns nor late lines repeat or
+    lose a row. Unusable records go to a quarantine table in the work folder.
     """
-    events = L.parse_events(L.read_container_logs(raw)).withColumn("date", utc_day(F.col("ts")))
-    (events.select(*INGEST_COLUMNS).repartition("date", "container")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    work = new_work_dir(spark, "log_ingest")
+    L.quarantined_records(raw).write.parquet(f"{work}/quarantine")
+    L.parse_events(L.read_container_logs(raw)).withColumn("date", utc_day(F.col("ts"))).select(
+        *INGEST_COLUMNS).write.parquet(f"{work}/lines")
+    lines = rows = spark.read.parquet(f"{work}/lines")
+    if path_exists(spark, table):
+        earlier = spark.read.schema(lines.schema).parquet(table).join(
+            lines.select("date", "container").distinct(), ["date", "container"], "left_semi").join(
+            lines.select("line_id"), "line_id", "left_anti")
+        earlier.select(*INGEST_COLUMNS).write.parquet(f"{work}/earlier")
+        rows = lines.unionByName(spark.read.parquet(f"{work}/earlier"))
+    # a rebalanced shuffle splits the partitions of busy containers over several tasks
+    (rows.hint("rebalance", "date", "container").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", "container").parquet(table))
-    L.quarantined_records(raw).write.mode("append").parquet(quarantine)
+    return lines
 
 
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the raw log table into its parsed event table and read this input's rows back."""
-    table = stable_table_dir(spark, "log_events", table_path(data_dir, "container_logs"))
-    quarantine = f"{new_work_dir(spark, 'log_ingest')}/quarantine"
-    raw = read_table(spark, data_dir, "container_logs")
-    ingest_logs(spark, raw, table, quarantine)
-    return spark.read.parquet(table).select(*INGEST_COLUMNS).join(raw.select("line_id"), "line_id", "left_semi")
+    """Ingest the raw log table into its lasting table of parsed events."""
+    return ingest_logs(spark, read_table(spark, data_dir, "container_logs"),
+                       stable_table_dir(spark, "log_events", table_path(data_dir, "container_logs")))
 
 
 def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
