@@ -3,8 +3,8 @@
 The distinct words of a block of documents are encoded together. An inverted index maps
 each mergeable pair of tokens, by the token it becomes, to the places where it stands.
 Merges are replayed in the order of their ranks over all words at once; each touches only
-the places in its own list and the pairs beside them. Encoded words stay with the Python
-worker, so a word is seldom merged twice.
+the places in its own list, as one array, and the pairs beside them. Encoded words stay with
+the Python worker, so a word is seldom merged twice.
 
 Token ids are returned as packed little-endian unsigned 32-bit integers. A null or empty
 text has no tokens. Decoding gives back the text's UTF-8 bytes exactly.
@@ -32,7 +32,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A token always begins at a space that a non-space follows, so a text can be cut there.
 CUT = re.compile(r"(?= \S)")
 #: Words remembered by a worker, and characters of a block of documents.
-REMEMBERED, BLOCK_CHARS = 500_000, 2_000_000
+REMEMBERED, BLOCK_CHARS = 500_000, 8_000_000
+#: Above every token id: a pair of tokens is numbered left * WIDTH + right.
+WIDTH = 1 << 31
 
 
 class Vocabulary:
@@ -44,73 +46,82 @@ class Vocabulary:
             token, rank = line.split()
             self.tokens[int(rank)] = base64.b64decode(token)
         ranks = {t: i for i, t in enumerate(self.tokens)}
-        self.single = [ranks[bytes([b])] for b in range(256)]
-        self.merges = {(ranks[t[:i]], ranks[t[i:]]): rank for t, rank in ranks.items()
-                       for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        merges = sorted((ranks[t[:i]] * WIDTH + ranks[t[i:]], rank) for t, rank in ranks.items()
+                        for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
+        self.pairs = np.array([pair for pair, _ in merges] + [np.iinfo(np.int64).max])
+        self.merged = np.array([rank for _, rank in merges] + [-1])
         self.parts = regex.compile(SPLIT).findall
         self.known: dict[str, bytes] = {}
 
-    def replay(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word, all merged together in rank order."""
-        ids, after, before, first = [], [], [], []
-        for word in words:
-            start = len(ids)
-            first.append(start)
-            ids += [self.single[b] for b in word]
-            after += range(start + 1, len(ids) + 1)
-            before += range(start - 1, len(ids) - 1)
-            after[-1] = before[start] = -1
-        merges, places, ranks = self.merges.get, {}, []
-
-        def note(left: int, right: int) -> None:
-            rank = merges((ids[left], ids[right]))
-            if rank is not None:
-                if rank in places:
-                    places[rank].append(left)
-                else:
-                    places[rank] = [left]
-                    heappush(ranks, rank)
-
-        for left, right in enumerate(after):
-            if right >= 0:
-                note(left, right)
+    def replay(self, words: list[bytes]) -> list[bytes]:
+        """Packed token ids of each word (none empty), all merged together in rank order."""
+        if not words:
+            return []
+        ends = np.cumsum([len(word) for word in words])
+        n = int(ends[-1])
+        # position n stands for "no neighbour"; merged-away positions and it hold -1
+        ids = np.append(self.single[np.frombuffer(b"".join(words), np.uint8)], np.int32(-1))
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+        after[ends - 1] = after[n] = before[0] = n
+        before[ends] = n
+        places, ranks = {}, []
+
+        def rank_at(left: np.ndarray) -> np.ndarray:
+            pair = ids[left].astype(np.int64) * WIDTH + ids[after[left]]
+            at = np.searchsorted(self.pairs, pair)
+            return np.where(self.pairs[at] == pair, self.merged[at], -1)
+
+        def note(left: np.ndarray) -> None:
+            rank = rank_at(left)
+            left, rank = left[rank >= 0], rank[rank >= 0]
+            order = np.argsort(rank, kind="stable")
+            left, rank = left[order], rank[order]
+            starts = [0, *(np.flatnonzero(rank[1:] != rank[:-1]) + 1).tolist()] if len(rank) else []
+            for start, end, merged in zip(starts, [*starts[1:], len(rank)], rank[starts].tolist() if starts else []):
+                if merged not in places:
+                    places[merged] = []
+                    heappush(ranks, merged)
+                places[merged].append(left[start:end])
+
+        note(np.arange(n))
         while ranks:
             rank = heappop(ranks)
-            for left in sorted(places.pop(rank)):
-                right = after[left]
-                if right < 0 or ids[left] < 0 or merges((ids[left], ids[right])) != rank:
-                    continue  # a neighbour was merged away in the meantime
-                ids[left], ids[right] = rank, -1
-                after[left] = following = after[right]
-                if following >= 0:
-                    before[following] = left
-                    note(left, following)
-                if before[left] >= 0:
-                    note(before[left], left)
-        out = []
-        for at in first:
-            word = []
-            while at >= 0:
-                word.append(ids[at])
-                at = after[at]
-            out.append(word)
-        return out
+            left = np.unique(np.concatenate(places.pop(rank)))
+            left = left[rank_at(left) == rank]  # others lost a neighbour in the meantime
+            right = after[left]
+            overlaps = np.flatnonzero(right[:-1] == left[1:]).tolist()
+            if overlaps:  # as in a run of one letter: the first pair goes first
+                free = np.ones(len(left), bool)
+                for i in overlaps:
+                    free[i + 1] = not free[i]
+                left, right = left[free], right[free]
+            ids[left], ids[right] = rank, -1
+            after[left] = following = after[right]
+            before[following] = left
+            note(np.concatenate([left, before[left]]))
+        alive = ids[:n] >= 0
+        packed = ids[:n][alive].astype("<u4").tobytes()
+        stops = (4 * np.cumsum(alive)[ends - 1]).tolist()
+        return [packed[start:stop] for start, stop in zip([0, *stops], stops)]
 
     def learn(self, pieces: set[str]) -> None:
         """Encode pieces of text not met before."""
-        split = {p: self.parts(p) for p in pieces}
-        words = list({w for ws in split.values() for w in ws})
-        ids = {w: np.array(i, "<u4").tobytes()
-               for w, i in zip(words, self.replay([w.encode("utf-8", "surrogatepass") for w in words]))}
+        split = {p: tuple(self.parts(p)) for p in pieces}
+        words = list(set().union(*split.values()))
+        ids = dict(zip(words, self.replay([w.encode("utf-8", "surrogatepass") for w in words])))
         self.known |= {p: b"".join([ids[w] for w in ws]) for p, ws in split.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed token ids of each text. Texts are cut twice, so that only distinct pieces are held."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        cut = [CUT.split(text) for text in texts]
-        self.learn(set().union(*cut).difference(self.known))
+        new: set[str] = set()
+        for text in texts:
+            new.update(CUT.split(text))
+        self.learn(new.difference(self.known))
         known = self.known.__getitem__
-        return [b"".join(map(known, pieces)) for pieces in cut]
+        return [b"".join(map(known, CUT.split(text))) for text in texts]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
