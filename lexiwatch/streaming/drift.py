@@ -1,78 +1,84 @@
-"""Streaming input-drift monitor: newest valid texts per service in state, hourly reports.
-
-State per service holds its newest ``window`` valid requests (time, id,
-text). For every whole hour h touched by a micro-batch the state operator
-emits the service's current set as of h (the newest ``window`` requests with
-received_at < h); the batch writer then runs the drift test on those sets.
-A later micro-batch touching the same hour re-emits it with more data, and
-the newest emission per (service, hour) is the settled report.
+"""Streaming input-drift monitor: an hourly report on each service's newest valid texts.
+
+The newest ``window`` valid requests of every service and hour are kept in a table that grows
+by one folder per micro-batch; no report needs more of them. A report for the hour ending at h
+looks at the service's newest ``window`` requests received before h. Each micro-batch
+writes the reports of all hours whose requests it changes, however late these arrive, and the
+newest report per service and hour is the settled one. So the result does not depend on how
+the stream is cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from lexiwatch.functions.timeparts import utc_hour_end
 from lexiwatch.operators import drift as D
+from lexiwatch.operators.ranking import running_totals
 from lexiwatch.plans.drift import INPUT_WINDOW, MIN_ROWS, P_THRESHOLD, drift_report_events, input_baseline, per_feature_ks
 from lexiwatch.plans.sentiment import sentiment_stages
 from lexiwatch.plans.serving import valid_sentiment_requests
 from lexiwatch.session import new_work_dir
 from lexiwatch.streaming.common import batch_writer, latest_per_key, read_batches, run_until_caught_up, table_stream
 
-HOUR_US = 3_600_000_000
-SET_SCHEMA = "service string, check_time_us bigint, request_id bigint, text string"
-STATE_SCHEMA = "ts array<bigint>, ids array<bigint>, texts array<string>"
-
-
-def window_state_fn(window: int = INPUT_WINDOW):
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        service = key[0]
-        new = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists:
-            ts, ids, texts = state.get
-            old = pd.DataFrame({"ts_us": list(ts), "request_id": list(ids), "text": list(texts)})
-        else:
-            old = pd.DataFrame({"ts_us": pd.Series(dtype="int64"), "request_id": pd.Series(dtype="int64"),
-                                "text": pd.Series(dtype="object")})
-        # retries are known by their id; what is older than a full window no longer matters
-        new = new[~new["request_id"].isin(old["request_id"])]
-        if len(old) >= window:
-            new = new[new["ts_us"] >= old["ts_us"].min()]
-        allrows = pd.concat([old, new[["ts_us", "request_id", "text"]]], ignore_index=True)
-        allrows = allrows.drop_duplicates("request_id").sort_values(["ts_us", "request_id"], ignore_index=True)
-        hours = sorted({(int(t) // HOUR_US + 1) * HOUR_US for t in new["ts_us"]})
-        out = []
-        for h in hours:
-            cur = allrows[allrows["ts_us"] < h].tail(window)
-            out.append(pd.DataFrame({"service": service, "check_time_us": h,
-                                     "request_id": cur["request_id"].astype("int64"), "text": cur["text"]}))
-        keep = allrows.tail(window)
-        state.update((keep["ts_us"].astype("int64").tolist(), keep["request_id"].astype("int64").tolist(),
-                      keep["text"].tolist()))
-        if out:
-            yield pd.concat(out, ignore_index=True)
+KEYS = ["service", "check_time"]
 
-    return fn
 
+def newest_per_hour(valid: DataFrame, window: int = INPUT_WINDOW) -> DataFrame:
+    """The newest ``window`` requests of each service and hour; ``check_time`` is the hour's end."""
+    w = Window.partitionBy(*KEYS).orderBy(F.desc("received_at"), F.desc("request_id"))
+    return valid.dropDuplicates(["request_id"]).select(
+        "service", utc_hour_end(F.col("received_at")).alias("check_time"), "received_at", "request_id",
+        "text").withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= window).drop("__r")
+
+
+def changed_sets(kept: DataFrame, batch_id: int, window: int = INPUT_WINDOW) -> DataFrame:
+    """The requests behind each report that micro-batch ``batch_id`` adds or changes.
+
+    Requests are numbered by age within their service. The report of an hour whose last request
+    has number n covers n - window + 1 to n, and changes if a new request is among these.
+    """
+    requests = kept.where(F.col("batch_id") <= batch_id).groupBy(*KEYS, "received_at", "request_id").agg(
+        (F.min("batch_id") == batch_id).alias("new"))  # a retry repeats the whole row
+    placed = running_totals(requests, part=["service"], order=[F.col("received_at"), F.col("request_id")],
+                            bucket=F.unix_seconds("check_time"), ordinal="position")
+    position, last = F.col("position"), F.col("last")
+    hours = placed.groupBy(*KEYS).agg(F.max(position).alias("last"), F.max(F.when(F.col("new"), position)).alias("new"))
+    until = Window.partitionBy("service").orderBy("check_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changed = hours.withColumn("new", F.max("new").over(until)).where(F.col("new") > last - window).drop("new")
+    # a report's requests lie in two neighbouring blocks of ``window`` numbers
+    block = lambda number: F.floor((number - 1) / window)
+    return placed.select("service", "received_at", "request_id", "position", block(position).alias("block")).join(
+        changed.withColumn("block", F.explode(F.array(block(last), block(last) - 1))), ["service", "block"]).where(
+        (position <= last) & (position > last - window)).select(*KEYS, "received_at", "request_id")
+
+
+def report_batch(job, base, out_dir: str):
+    def fn(valid: DataFrame, batch_id: int) -> dict:
+        spark = valid.sparkSession
+
+        def written(name: str) -> DataFrame:
+            return spark.read.parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+
+        def sets(_: DataFrame) -> DataFrame:
+            return changed_sets(read_batches(spark, out_dir, "newest"), batch_id)
+
+        def reports(_: DataFrame) -> DataFrame:
+            current = written("sets")
+            oldest = current.agg(F.min("received_at")).first()[0]
+            texts = read_batches(spark, out_dir, "newest").where(F.col("received_at") >= F.lit(oldest)).join(
+                current.select("request_id").distinct(), "request_id", "left_semi").select(
+                "request_id", "text").dropDuplicates(["request_id"])
+            feats = job.text_features(texts, "request_id", "text")
+            counts = D.value_counts(feats.join(current.drop("received_at"), "request_id"), KEYS)
+            # each group becomes a row per feature, which is too much to broadcast
+            groups = current.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("m")).hint("merge")
+            per_feature = per_feature_ks(base, counts, groups, KEYS)
+            return D.drift_report(per_feature, groups, KEYS, base.n_features, P_THRESHOLD, MIN_ROWS)
 
-def report_batch(job, base):
-    def fn(sets: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        sets = sets.withColumn("check_time", F.timestamp_micros("check_time_us")).drop("check_time_us").persist()
-        keys = ["service", "check_time"]
-        texts = sets.select("request_id", "text").dropDuplicates(["request_id"])
-        feats = job.text_features(texts, "request_id", "text")
-        keyed = feats.join(sets.select(*keys, "request_id"), "request_id")
-        counts = D.value_counts(keyed, keys)
-        groups = sets.groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))
-        per_feature = per_feature_ks(base, counts, groups, keys)
-        report = D.drift_report(per_feature, groups, keys, base.n_features, P_THRESHOLD, MIN_ROWS)
-        report = report.withColumn("batch_id", F.lit(batch_id))
-        return {"reports": report, "events": drift_report_events(report.drop("check_time", "batch_id"))}
+        return {"newest": newest_per_hour(valid), "sets": sets, "reports": reports,
+                "events": lambda _: drift_report_events(written("reports"))}
 
     return fn
 
@@ -87,11 +93,8 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str, max_files_per_trigg
     base = input_baseline(job)
     work = work_dir or new_work_dir(spark, "stream_drift")
     stream = table_stream(spark, data_dir, "requests", max_files_per_trigger, path=source)
-    valid = valid_sentiment_requests(stream, keep=("received_at",)).select(
-        "service", F.unix_micros("received_at").alias("ts_us"), "request_id", "text")
-    sets = valid.groupBy("service").applyInPandasWithState(
-        window_state_fn(), SET_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    run_until_caught_up(sets.writeStream.foreachBatch(batch_writer(f"{work}/out", report_batch(job, base))),
+    valid = valid_sentiment_requests(stream, keep=("received_at",))
+    run_until_caught_up(valid.writeStream.foreachBatch(batch_writer(f"{work}/out", report_batch(job, base, f"{work}/out"))),
                         f"{work}/checkpoint")
     reports = latest_per_key(read_batches(spark, f"{work}/out", "reports"), ["service", "check_time"])
     return reports.select("service", "check_time", "status", "p_value", "drift_score", "drifted_features",

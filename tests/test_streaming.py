@@ -10,6 +10,7 @@ from compare import rows_equal
 from lexiwatch.operators import monitor as M
 from lexiwatch.operators.logs import parse_events, read_container_logs, windowed_event_counts
 from lexiwatch.sources.tables import read_table
+from lexiwatch.streaming import drift as SD
 from lexiwatch.streaming import logs as SL
 from lexiwatch.streaming import monitor as SM
 from lexiwatch.streaming import scoring as SS
@@ -84,3 +85,30 @@ def test_scoring_stream_loses_nothing_and_resumes(spark, sf0001):
             os.remove(f"{work}/checkpoint/commits/{name}")
     assert {r.request_id: r.reason for r in run().collect()} == want
     assert spark.read.parquet(f"{work}/out/results").count() == len(want)
+
+
+def test_drift_reports_do_not_depend_on_arrival(spark, sf0001):
+    # Requests made up for the test: more than a full window within hours, an hour without any, and retries.
+    times = [(i * 7919 % 1500) * 12 + 7200 * (i * 7919 % 1500 > 900) for i in range(1500)]
+    rows = [(i, "sentiment-api-01", t, f'{{"text": "film {i % 7}"}}') for i, t in enumerate(times)]
+    requests = spark.createDataFrame(rows, "request_id bigint, service string, at int, body string").withColumn(
+        "received_at", F.timestamp_seconds("at")).drop("at")
+    whole, cut, work = (tempfile.mkdtemp(prefix="run-") for _ in range(3))
+    requests.coalesce(1).write.parquet(f"{whole}/part=0")
+    hour = F.floor(F.unix_seconds("received_at") / 3600)
+    for part, hours in enumerate([(4, 6), (0, 5), (2, 3), (1, 6)]):  # later files hold earlier hours
+        requests.where(hour.isin(*hours) & ((hour != 6) | (F.col("request_id") % 2 == part % 2) | (part == 3))) \
+            .coalesce(1).write.parquet(f"{cut}/part={part}")
+    at_once = {(r.service, r.check_time): r for r in SD.stream_drift_monitor(spark, sf0001, source=whole).collect()}
+    late = SD.stream_drift_monitor(spark, sf0001, max_files_per_trigger=1, source=cut, work_dir=work)
+    assert late.count() == len(at_once) == len({t // 3600 for t in times})
+    for r in late.collect():
+        want = at_once[r.service, r.check_time]
+        assert (r.status, r.drifted_features, r.sample_size) == (want.status, want.drifted_features, want.sample_size)
+        assert abs(r.p_value - want.p_value) < 1e-9 and abs(r.drift_score - want.drift_score) < 1e-9
+    settled = {}
+    for r in spark.read.parquet(f"{work}/out/sets").select("*", F.unix_seconds("check_time").alias("end")).collect():
+        settled.setdefault(r.end, {}).setdefault(r.batch_id, set()).add(r.request_id)
+    for end, versions in settled.items():
+        newest = sorted((t, i) for i, t in enumerate(times) if t < end)[-500:]
+        assert versions[max(versions)] == {i for _, i in newest}
