@@ -9,7 +9,6 @@ partial attempt of the same batch (no ``_SUCCESS``) is replaced.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,9 +18,10 @@ from lexiwatch.session import path_exists
 from lexiwatch.sources.tables import table_path
 
 
-def stream_source_path(path: str) -> str:
-    """A streaming source path: folders as they are; a single file as a one-file glob."""
-    if os.path.isfile(path):
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A streaming source path in any store: folders as they are; a single file as a one-file glob."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isFile():
         return path[:-1] + f"[{path[-1]}]"
     return path
 
@@ -34,7 +34,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(path))
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def batch_writer(out_dir: str, fn: Callable[[DataFrame, int], dict]):

@@ -12,16 +12,18 @@ ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexiwatch.operators import monitor as M
+from lexiwatch.operators.logs import read_container_logs
 from lexiwatch.plans.serving import stats_events
-from lexiwatch.session import new_work_dir
+from lexiwatch.session import list_dirs, new_work_dir
 from lexiwatch.streaming.common import batch_writer, latest_per_key, read_batches, run_until_caught_up, table_stream
 
 OUTPUT_SCHEMA = ("kind string, service string, seq bigint, ordinal bigint, value double, "
@@ -122,42 +124,60 @@ def stream_prediction_monitor(spark: SparkSession, data_dir: str, max_files_per_
     return final_stats(spark, f"{work}/out")
 
 
-RESET_MARKER = "Resetting monitoring state"
+RESET_MESSAGES = ("Resetting monitoring state", "Resetting spam monitoring state")
+RESET_COLUMNS = ("service", "last_reset", "total_predictions", "positive_predictions", "positive_ratio",
+                 "avg_confidence", "confidence_std", "low_confidence_count", "lifetime_count")
 
 
 def reset_events(lines: DataFrame) -> DataFrame:
     """``(service, ts)`` of monitoring resets logged by a service's container."""
-    c = F.col("container")
-    return lines.where(c.startswith("deployment-") & F.col("line").contains(RESET_MARKER)).select(
+    c, line = F.col("container"), F.col("line")
+    logged = reduce(Column.__or__, [line.contains(message) for message in RESET_MESSAGES])
+    return lines.where(c.startswith("deployment-") & logged).select(
         F.substring(c, len("deployment-") + 1, 1 << 30).alias("service"), "ts")
 
 
-def monitor_after_reset(predictions: DataFrame, resets: DataFrame, window: int = M.WINDOW_SIZE) -> DataFrame:
-    """Per service with scored predictions: stats over those later than its last reset."""
-    scored = M.scored(predictions)
-    services = scored.select("service").distinct()
-    last = resets.groupBy("service").agg(F.max("ts").alias("last_reset"))
-    keyed = scored.join(last, "service", "left").where(
-        F.col("last_reset").isNull() | (F.col("ts") > F.col("last_reset")))
-    lifetime = keyed.groupBy("service").agg(F.count(F.lit(1)).alias("lifetime_count"))
-    stats = M.window_stats(M.last_n(keyed, n=window), lifetime)
-    out = services.join(last, "service", "left").join(stats, "service", "left")
-    zero = F.lit(0)
-    return out.select(
-        "service", "last_reset",
-        *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in ("total_predictions", "positive_predictions")],
-        F.coalesce(F.col("positive_ratio"), F.lit(0.0)).alias("positive_ratio"),
-        F.coalesce(F.col("avg_confidence"), F.lit(0.0)).alias("avg_confidence"),
-        *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in ("low_confidence_count", "lifetime_count")])
-
-
-def stream_monitor_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor statistics restarted at each service's latest logged reset.
-
-    The streaming monitor applies the same rule with reset control rows; this
-    job states the settled result over the whole tables.
+def since_reset(scored: DataFrame, last: DataFrame) -> DataFrame:
+    """The predictions later than their service's last reset."""
+    return scored.join(last, "service", "left").where(
+        F.col("last_reset").isNull() | (F.col("ts") > F.col("last_reset"))).drop("last_reset")
+
+
+def stats_after_reset(scored: DataFrame, last: DataFrame, window: int = M.WINDOW_SIZE) -> DataFrame:
+    """Per service with scored predictions: stats over those later than its last reset, or zeros."""
+    live = since_reset(scored, last)
+    lifetime = live.groupBy("service").agg(F.count(F.lit(1)).alias("lifetime_count"))
+    stats = M.window_stats(M.last_n(live, n=window), lifetime)
+    out = scored.select("service").distinct().join(last, "service", "left").join(stats, "service", "left")
+    return out.select(*RESET_COLUMNS).fillna(0, list(RESET_COLUMNS[2:]))
+
+
+def settled(arrived: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    """Statistics and alerts of all that arrived up to a micro-batch."""
+    last = arrived.where(F.col("kind") == "reset").groupBy("service").agg(F.max("ts").alias("last_reset"))
+    scored = arrived.where(F.col("kind") == "prediction").select("service", "seq", "ts", "probability")
+    return {"stats": stats_after_reset(scored, last), "alerts": M.low_confidence_alerts(since_reset(scored, last))}
+
+
+def stream_monitor_reset(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                         predictions: str | None = None, logs: str | None = None,
+                         work_dir: str | None = None) -> DataFrame:
+    """Monitor statistics restarted at each service's latest logged reset, over both streams.
+
+    A late reset may leave any earlier prediction in the window, so the scored predictions and the
+    resets are kept in a table that grows with each micro-batch. Window, counter and alerts
+    are taken from what the latest reset leaves of it, in whatever order the rows arrived. A call
+    with the ``work_dir`` of an earlier one resumes where that stopped.
     """
-    from lexiwatch.operators.logs import read_container_logs
-    from lexiwatch.sources.tables import read_table
-    resets = reset_events(read_container_logs(read_table(spark, data_dir, "container_logs")))
-    return monitor_after_reset(read_table(spark, data_dir, "predictions"), resets)
+    work = work_dir or new_work_dir(spark, "stream_monitor_reset")
+    scores = M.scored(table_stream(spark, data_dir, "predictions", max_files_per_trigger, path=predictions)).select(
+        F.lit("prediction").alias("kind"), "service", "seq", "ts", "probability")
+    resets = reset_events(read_container_logs(
+        table_stream(spark, data_dir, "container_logs", max_files_per_trigger, path=logs))).select(
+        F.lit("reset").alias("kind"), "service", "ts")
+    rows = scores.unionByName(resets, allowMissingColumns=True)
+    run_until_caught_up(rows.writeStream.foreachBatch(batch_writer(f"{work}/out", lambda df, _: {"arrived": df})),
+                        f"{work}/checkpoint")
+    newest = max(int(name.partition("=")[2]) for name in list_dirs(spark, f"{work}/out/arrived"))
+    batch_writer(f"{work}/settled", settled)(read_batches(spark, f"{work}/out", "arrived"), newest)
+    return spark.read.parquet(f"{work}/settled/stats/batch_id={newest}")

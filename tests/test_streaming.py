@@ -1,8 +1,10 @@
 """Streams equal their batch counterparts whatever the micro-batch cuts, across a restart."""
 
+import json
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from lexiwatch.streaming import drift as SD
 from lexiwatch.streaming import logs as SL
 from lexiwatch.streaming import monitor as SM
 from lexiwatch.streaming import scoring as SS
+from lexiwatch.streaming.common import run_until_caught_up, table_stream
 
 
 def _split_by(spark, df, order_col, parts, folder):
@@ -87,6 +90,13 @@ def test_scoring_stream_loses_nothing_and_resumes(spark, sf0001):
     assert spark.read.parquet(f"{work}/out/results").count() == len(want)
 
 
+def test_a_single_file_is_read_by_its_address(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="run-")
+    stream = table_stream(spark, f"file://{os.path.abspath(sf0001)}", "runs")
+    run_until_caught_up(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+    assert spark.read.parquet(f"{work}/out").count() == read_table(spark, sf0001, "runs").count()
+
+
 def test_drift_reports_do_not_depend_on_arrival(spark, sf0001):
     # Requests made up for the test: more than a full window within hours, an hour without any, and retries.
     times = [(i * 7919 % 1500) * 12 + 7200 * (i * 7919 % 1500 > 900) for i in range(1500)]
@@ -112,3 +122,32 @@ def test_drift_reports_do_not_depend_on_arrival(spark, sf0001):
     for end, versions in settled.items():
         newest = sorted((t, i) for i, t in enumerate(times) if t < end)[-500:]
         assert versions[max(versions)] == {i for _, i in newest}
+
+
+def test_reset_counts_alike_in_any_order_of_arrival(spark, sf0001):
+    # Predictions and log lines made up for the test.
+    services = ["sentiment-api-01", "spam-api-01", "spam-api-02"]
+    scores = [(i, services[i % 3], 60 * i, (i * 37 % 101) / 100) for i in range(900)]
+    resets = {"sentiment-api-01": [("Resetting monitoring state...", 9000), ("Resetting monitoring state...", 30000)],
+              "spam-api-01": [("Resetting spam monitoring state...", 60 * 400)],
+              "spam-api-02": [("Resetting spam monitoring state...", 60 * 900)]}
+    lines = [(i, f"/deployment-{s}", json.dumps({"log": f"{m}\n", "stream": "stdout", "time": f"1970-01-01T{t // 3600:02d}:{t // 60 % 60:02d}:00Z"}))
+             for i, (s, m, t) in enumerate((s, m, t) for s, found in resets.items() for m, t in found)]
+    predictions = spark.createDataFrame(scores, "seq bigint, service string, at int, probability double").withColumn(
+        "ts", F.timestamp_seconds("at")).drop("at")
+    logs = spark.createDataFrame(lines, "line_id bigint, container string, raw string")
+    for order in (1, -1):
+        p, c, work = (tempfile.mkdtemp(prefix="run-") for _ in range(3))
+        for step, part in enumerate([0, 1, 2, 3][::order]):
+            predictions.where(F.floor(F.col("seq") / 225) == part).coalesce(1).write.parquet(f"{p}/part={step}")
+            logs.where(F.col("line_id") == part).coalesce(1).write.parquet(f"{c}/part={step}")
+        got = {r.service: r for r in SM.stream_monitor_reset(spark, sf0001, 1, p, c, work).collect()}
+        assert set(got) == set(services)
+        for service, found in resets.items():
+            left = [x for _, s, t, x in scores if s == service and t > max(t for _, t in found)]
+            conf = np.abs(np.array(left or [0.5]) - 0.5) * 2
+            r = got[service]
+            assert (r.total_predictions, r.lifetime_count) == (len(left), len(left))
+            assert r.positive_predictions == sum(x >= 0.5 for x in left) and r.last_reset is not None
+            assert abs(r.avg_confidence - conf.mean()) < 1e-9 and abs(r.confidence_std - conf.std()) < 1e-9
+        assert {r.service for r in spark.read.parquet(f"{work}/settled/alerts").collect()} <= {"sentiment-api-01", "spam-api-01"}
