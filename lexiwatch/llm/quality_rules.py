@@ -8,7 +8,7 @@ most, so the estimation does not grow with the corpus.
 
 Everything is a column expression over the whole text. A null or empty text has no words
 and is rejected, as is any text below the word minimum or mostly made of repeats. Repeated
-three-word windows are compared by 64-bit hashes. An empty table gives an empty result.
+three-word windows are found by their hashes and then compared word by word. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -38,8 +38,9 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found at least twice in ``words``.
 
-    Window hashes carry their position in the low bits. Sorted, equal windows stand side
-    by side; each repeated window then adds the words that the one before it left out.
+    Window hashes carry their position in the low bits. Sorted, equal hashes stand side by
+    side; only their windows are sorted by their words, since different windows may share a
+    hash. Each repeated window then adds the words that the one before it left out.
     """
     def count(words: Column) -> Column:
         bits = F.length(F.bin(F.size(words)))
@@ -48,13 +49,21 @@ def repeated_words(words: Column) -> Column:
             F.sort_array(F.transform(
                 F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
                 lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(mask["high"]) + i)),
-            lambda s: covered(s, mask["low"])))
+            lambda s: covered(words, s, mask["low"])))
 
-    def covered(s: Column, low: Column) -> Column:
+    def repeated(windows: Column) -> Column:
+        same = lambda w, i: F.coalesce(w["words"] == F.get(windows, i)["words"], F.lit(False))
+        return F.filter(windows, lambda w, i: same(w, i - 1) | same(w, i + 1))
+
+    def covered(words: Column, s: Column, low: Column) -> Column:
         pairs = F.filter(F.sequence(F.lit(0), F.greatest(F.size(s) - 2, F.lit(0))),
                          lambda i: F.get(s, i).bitwiseXOR(F.get(s, i + 1)) <= low)
-        places = F.sort_array(F.array_distinct(F.flatten(F.transform(
-            pairs, lambda i: F.array(F.get(s, i).bitwiseAND(low), F.get(s, i + 1).bitwiseAND(low))))))
+        alike = F.array_distinct(F.flatten(F.transform(
+            pairs, lambda i: F.array(F.get(s, i).bitwiseAND(low), F.get(s, i + 1).bitwiseAND(low)))))
+        word = lambda at, i: F.get(words, (at + i).cast("int"))
+        windows = F.sort_array(F.transform(alike, lambda at: F.struct(
+            F.struct(*[word(at, i).alias(f"w{i}") for i in range(3)]).alias("words"), at.alias("at"))))
+        places = F.sort_array(F.transform(let(windows, repeated), lambda w: w["at"]))
         added = let(places, lambda p: F.transform(
             p, lambda at, i: F.least(F.lit(3).cast("bigint"), F.coalesce(at - F.get(p, i - 1), F.lit(3)))))
         return F.aggregate(added, F.lit(0).cast("bigint"), lambda total, n: total + n)

@@ -37,6 +37,14 @@ def test_measures_match_brute_force(spark):
         assert (r.n_symbols, r.n_dup_lines) == (sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)))
 
 
+def test_windows_that_share_a_hash_are_told_apart(spark):
+    # Words made up for the test, so that both windows have the same 64-bit hash.
+    one, other = "mornings evenings holidays", "00025932 weekends 0plVSItg"
+    texts = [f"{one} x {other}", f"{one} x {other} y {one}", f"{one} x {other} y {one} z {other}"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", quality_rules.measures(F.col("text")).alias("m"))
+    assert {r.text: r.m.n_repeat_words for r in rows.collect()} == dict(zip(texts, (0, 6, 12)))
+
+
 def test_votes_keep_prose_and_drop_junk(spark):
     rnd = random.Random(3)
     vocabulary = ["".join(rnd.choices("abcdefgh", k=rnd.randint(2, 9))) for _ in range(500)]
