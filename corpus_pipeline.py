@@ -8,6 +8,7 @@ documents are written to shared storage, so a lost executor costs no more than o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexiwatch.llm import byte_bpe, exact_dedup, quality_rules, simhash, source_mix
 from lexiwatch.llm.common import documents, stored
@@ -34,8 +35,12 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the documents; ``ids`` are packed little-endian unsigned 32-bit integers."""
-    return byte_bpe.encoded_documents(docs).drop("decoded")
+    """Encode the documents; ``ids`` are packed little-endian unsigned 32-bit integers.
+
+    ``decoded_sha256`` is the digest of the text that they decode to, to compare with the source.
+    """
+    return byte_bpe.encoded_documents(docs).withColumn("decoded", F.sha2("decoded", 256)).withColumnRenamed(
+        "decoded", "decoded_sha256")
 
 
 STAGES = [("quality rules", quality), ("exact dedup", exact_copies), ("near dedup", near_copies),

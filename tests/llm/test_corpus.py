@@ -1,6 +1,7 @@
 """Mixing, tokens, URLs, toxicity and the whole pipeline on small made-up rows."""
 
 import base64
+import hashlib
 import os
 import random
 
@@ -107,4 +108,5 @@ def test_pipeline_passes_documents_on(spark, tmp_path):
         assert docs.columns == [c.split()[0] for c in DOCS.split(", ")]
     assert left[0] == {*range(60), 100} and left[1] == {*range(1, 60), 100} and left[2] == left[1]
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert {r.doc_id for r in result.select("doc_id").collect()} == left[3]
+    digests = {r.doc_id: r.decoded_sha256 for r in result.collect()}
+    assert digests == {r.doc_id: hashlib.sha256(r.text.encode()).hexdigest() for r in docs.collect()} and set(digests) == left[3]
