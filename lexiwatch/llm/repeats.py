@@ -8,7 +8,8 @@ time in the square of the corpus. So windows are dealt to shards by content:
   the smallest hash. Equal windows have equal anchors. Neighbouring windows mostly share one,
   and form a segment.
 * Equal segments are counted, not copied: the reference text of a shard is one copy of each
-  segment whose anchor occurs more than once.
+  segment whose anchor occurs more than once (one for each salt, where a frequent anchor is
+  dealt over several tasks).
 * A shard's suffix automaton is built from that text, a bounded block at a time. Streaming the
   segments through it gives matching statistics: how long a string ending at each word occurs at
   least twice. Where that reaches the window length, the words are a repeated span.
@@ -18,7 +19,8 @@ An anchor that stands in very many different segments, such as a common line, wo
 large shard. Its segments are cut into single windows, which are filed under their own hash.
 
 Null and empty texts have no words. Rows that agree in id and text are two documents, so their
-windows are repeated. Texts shorter than the window never lose a word. An empty table gives an
+windows are repeated. The rows must come in the same order when a lost task is run again, as
+those of a stored table do. Texts shorter than the window never lose a word. An empty table gives an
 empty result. Very long texts are read whole; their memory grows with their number of words.
 """
 
@@ -30,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiwatch.llm.common import documents, row_key, text_or_empty
@@ -41,8 +43,10 @@ PHRASE = 8
 BLOCK_WORDS = 100_000
 #: An anchor with more different segments than this has them cut into single windows.
 CROWD = 1_000
-#: A segment's or an anchor's rows are spread over so many tasks.
-SALTS = 16
+#: An anchor's rows are dealt over at most so many tasks.
+SALTS = 64
+#: So many segments are looked at together for frequent anchors, which get a task for every ``HEAVY`` rows.
+DEALT_ROWS, HEAVY = 1 << 17, 16
 
 KEYS = ["__id", "__no_id", "__text"]
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -82,7 +86,7 @@ def segments(text: str, window: int) -> dict[str, np.ndarray] | None:
     if len(words) < window:
         return None
     digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(w) for w in words), np.uint64, len(words))
+    hashes = np.fromiter(map(digest, words), np.uint64, len(words))
     phrases = _run_hashes(hashes, PHRASE)
     anchors = _lowest(phrases, window - PHRASE + 1)
     first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
@@ -94,20 +98,47 @@ def segments(text: str, window: int) -> dict[str, np.ndarray] | None:
             "start": first.astype(np.int32), "windows": (last - first + 1).astype(np.int32)}
 
 
+def _spread(rows: pd.DataFrame, heavy: int) -> pd.DataFrame:
+    """Deal anchors that are frequent among ``rows`` over several salts, one for every ``heavy`` rows.
+
+    Salt 0 is an anchor's home. A dealt anchor leaves one row there, without a segment, from
+    which its other occurrences learn that they are not alone.
+    """
+    _, which, times = np.unique(rows["anchor"], return_inverse=True, return_counts=True)
+    salts = np.minimum(times // heavy, SALTS)[which]
+    dealt = rows.assign(salt=np.where(salts > 1, 1 + np.arange(len(rows)) % np.maximum(salts, 1), 0).astype(np.int32))
+    markers = dealt[salts > 1].drop_duplicates("anchor").assign(salt=np.int32(0), windows=np.int32(0))
+    return pd.concat([dealt, markers])
+
+
 def _segment_rows(texts: DataFrame, window: int) -> DataFrame:
-    """The segments of all texts, a row each, with the keys of their document."""
+    """The segments whose anchor occurs more than once, a row each, with the keys of their document."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, size = [], 0
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.iloc[at:at + 200]
-                found = [(i, s) for i, s in enumerate(segments(t, window) for t in part["text"]) if s]
+            for *keys, text in batch[KEYS + ["text"]].itertuples(index=False):
+                found = segments(text, window)
                 if found:
-                    rows = np.repeat([i for i, _ in found], [len(s["start"]) for _, s in found])
-                    keys = part[KEYS].iloc[rows].reset_index(drop=True)
-                    yield keys.assign(**{c: np.concatenate([s[c] for _, s in found]) for c in found[0][1]})
+                    waiting.append((keys, found))
+                    size += len(found["start"])
+                if size >= DEALT_ROWS:
+                    yield _spread(_joined(waiting), HEAVY)
+                    waiting, size = [], 0
+        if waiting:
+            yield _spread(_joined(waiting), HEAVY)
+
+    rows = texts.mapInPandas(cut, "__id bigint, __no_id boolean, __text bigint, anchor bigint, segment bigint, "
+                                  "start int, windows int, salt int").repartition("anchor", "salt")
+    together = Window.partitionBy("anchor", "salt").orderBy("segment").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    return (rows.withColumn("times", F.count(F.lit(1)).over(together))
+            .where(((F.col("times") > 1) | (F.col("salt") > 0)) & (F.col("windows") > 0)))
+
 
-    return texts.mapInPandas(cut, "__id bigint, __no_id boolean, __text bigint, anchor bigint, segment bigint, "
-                                  "start int, windows int")
+def _joined(found: list[tuple]) -> pd.DataFrame:
+    sizes = [len(s["start"]) for _, s in found]
+    columns = {name: np.repeat([keys[i] for keys, _ in found], sizes) for i, name in enumerate(KEYS)}
+    return pd.DataFrame(columns | {c: np.concatenate([s[c] for _, s in found]) for c in found[0][1]})
 
 
 class SuffixAutomaton:
@@ -171,115 +202,91 @@ class SuffixAutomaton:
 
 
 def _spans(block: list[tuple], window: int) -> pd.DataFrame:
-    """The repeated span of each segment of a block of (segment, offset, copies, words)."""
+    """The repeated span of each piece of a block, as words of its segment before and after it."""
     automaton = SuffixAutomaton()
-    for _, _, copies, words in block:
+    for *_, copies, words in block:
         automaton.add(words, copies)
     automaton.finish()
     found = []
-    for segment, offset, _, words in block:
+    for segment, salt, before, after, _, words in block:
         ends = [i for i, n in enumerate(automaton.matching_statistics(words)) if n >= window]
         if ends:  # all windows of a segment hold its anchor, so that they overlap
-            found.append((segment, offset + ends[0] + 1 - window, offset + ends[-1] + 1))
-    return pd.DataFrame(found, columns=["segment", "low", "high"])
+            found.append((segment, salt, before + ends[0] + 1 - window, after + len(words) - 1 - ends[-1]))
+    return pd.DataFrame(found, columns=["segment", "salt", "before", "after"])
 
 
 def _match(shards: DataFrame, window: int) -> DataFrame:
     """Stream each shard's segments through its automaton; rows come sorted by shard."""
     def stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, size, shard, seen = [], 0, None, set()
+        block, size, shard = [], 0, None
         for batch in batches:
-            for at, segment, offset, copies, text in batch.itertuples(index=False):
-                if at != shard:
-                    if size >= BLOCK_WORDS:
-                        yield _spans(block, window)
-                        block, size = [], 0
-                    shard, seen = at, set()
-                if (segment, offset) not in seen:
-                    seen.add((segment, offset))
-                    block.append((segment, offset, copies, text.split(" ")))
-                    size += len(block[-1][3])
+            for at, *piece, text in batch.itertuples(index=False):
+                if at != shard and size >= BLOCK_WORDS:
+                    yield _spans(block, window)
+                    block, size = [], 0
+                shard = at
+                block.append((*piece, text.split(" ")))
+                size += len(block[-1][-1])
         if block:
             yield _spans(block, window)
 
-    return shards.mapInPandas(stream, "segment bigint, low int, high int")
-
-
-def _salt(col: str) -> Column:
-    return F.pmod(F.xxhash64(col), F.lit(SALTS)).cast("int")
-
-
-def _bit(salt: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1), salt)
-
-
-def _each_salt(bits: str) -> Column:
-    """One row for each salt whose bit is set."""
-    return F.explode(F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda s: F.getbit(F.col(bits), s) == 1))
+    return shards.mapInPandas(stream, "segment bigint, salt int, before int, after int")
 
 
 def _reference(found: DataFrame) -> DataFrame:
-    """One place of each different segment whose anchor occurs more than once, with its number of copies."""
-    kinds = found.groupBy("segment", "anchor").agg(
-        F.count(F.lit(1)).alias("copies"), F.bit_or(_bit(_salt("__text"))).alias("salts"),
-        F.min(F.struct(*KEYS, "start", "windows")).alias("place")).withColumn("part", _salt("segment"))
-    parts = kinds.groupBy("anchor", "part").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("kinds"))
-    anchors = parts.groupBy("anchor").agg(F.sum("copies").alias("all"), F.sum("kinds").alias("kinds"),
-                                          F.bit_or(_bit(F.col("part"))).alias("parts"))
-    again = anchors.where(F.col("all") > 1).select("anchor", (F.col("kinds") > CROWD).alias("crowded"),
-                                                   _each_salt("parts").alias("part"))
-    return kinds.join(again, ["anchor", "part"]).select("place.*", "anchor", "segment", "copies", "salts", "crowded")
+    """One place of each different segment and salt, with its number of copies."""
+    kinds = found.groupBy("anchor", "salt", "segment").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct(*KEYS, "start", "windows")).alias("place"))
+    crowds = kinds.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor", F.lit(True).alias("crowded"))
+    return kinds.join(crowds, "anchor", "left").select("place.*", "anchor", "segment", "salt", "copies",
+                                                       F.coalesce("crowded", F.lit(False)).alias("crowded"))
 
 
 def _shards(texts: DataFrame, reference: DataFrame, window: int) -> DataFrame:
     """The words of the reference segments, dealt by anchor."""
-    wanted = reference.groupBy(*KEYS).agg(
-        F.collect_list(F.struct("start", "windows", "anchor", "segment", "copies", "crowded")).alias("wanted"))
+    columns = ["start", "windows", "anchor", "segment", "salt", "copies", "crowded"]
+    wanted = reference.groupBy(*KEYS).agg(F.collect_list(F.struct(*columns)).alias("wanted"))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, places in zip(batch["text"], batch["wanted"]):
+            for text, *places in batch.itertuples(index=False):
                 words = text.encode("utf-8", "surrogatepass").split()
-                for p in places:
-                    start, windows = p["start"], p["windows"]
-                    if not p["crowded"]:
+                for start, windows, anchor, segment, salt, copies, crowded in zip(*(p.tolist() for p in places)):
+                    if not crowded:
                         passage = b" ".join(words[start:start + windows + window - 1]).decode("utf-8", "replace")
-                        rows.append((p["anchor"], p["segment"], 0, p["copies"], passage))
+                        rows.append((anchor, segment, salt, 0, 0, copies, passage))
                         continue
                     for i in range(windows):
                         passage = b" ".join(words[start + i:start + i + window])
-                        rows.append((xxhash.xxh64_intdigest(passage) - 2 ** 63, p["segment"], i, p["copies"],
+                        rows.append((xxhash.xxh64_intdigest(passage) - 2 ** 63, segment, salt, i, windows - 1 - i, copies,
                                      passage.decode("utf-8", "replace")))
-            yield pd.DataFrame(rows, columns=["shard", "segment", "offset", "copies", "words"])
+            yield pd.DataFrame(rows, columns=["shard", "segment", "salt", "before", "after", "copies", "words"])
 
-    return (texts.join(wanted, KEYS).select("text", "wanted")
-            .mapInPandas(fetch, "shard bigint, segment bigint, offset int, copies bigint, words string")
-            .repartition("shard").sortWithinPartitions("shard", "segment"))
+    return (texts.join(wanted, KEYS).select("text", *[F.col(f"wanted.{c}").alias(c) for c in columns])
+            .mapInPandas(fetch, "shard bigint, segment bigint, salt int, before int, after int, copies bigint, words string")
+            .repartition("shard").sortWithinPartitions("shard"))
 
 
 def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    """(keys, spans) for every text of (keys, text) with a repeated passage.
+    """(keys, low, high) for every text of (keys, text) with a repeated passage.
 
-    ``spans`` lists word ranges (low, high), the end excluded; they may overlap.
+    ``low`` and ``high`` list where spans of words start and end, the end excluded; they may overlap.
     """
     found = _segment_rows(texts, window)
-    reference = _reference(found)
-    repeated = _match(_shards(texts, reference, window), window).groupBy("segment").agg(
-        F.min("low").alias("low"), F.max("high").alias("high"))
-    spread = reference.select("segment", _each_salt("salts").alias("salt")).join(repeated, "segment")
-    places = found.withColumn("salt", _salt("__text")).join(spread, ["segment", "salt"])
-    return places.groupBy(*KEYS).agg(F.collect_list(
-        F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("spans"))
+    repeated = _match(_shards(texts, _reference(found), window), window).groupBy("segment", "salt").agg(
+        F.min("before").alias("before"), F.min("after").alias("after"))
+    span = F.struct((F.col("start") + F.col("before")).alias("low"),
+                    (F.col("start") + F.col("windows") + window - 1 - F.col("after")).alias("high"))
+    spans = found.join(repeated, ["segment", "salt"]).groupBy(*KEYS).agg(F.collect_list(span).alias("spans"))
+    return spans.select(*KEYS, "spans.low", "spans.high")
 
 
-def _cut(text: str, spans) -> tuple[int, int, bytes]:
+def _cut(text: str, low, high) -> tuple[int, int, bytes]:
     words = _words(text)
-    if spans is None or not len(spans):
+    if low is None:
         return len(words), 0, b" ".join(words)
-    edges = np.zeros(len(words) + 1, np.int64)
-    np.add.at(edges, [s["low"] for s in spans], 1)
-    np.add.at(edges, [s["high"] for s in spans], -1)
+    edges = np.bincount(low, minlength=len(words) + 1) - np.bincount(high, minlength=len(words) + 1)
     kept = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()]
     return len(words), len(words) - len(kept), b" ".join(kept)
 
@@ -295,16 +302,16 @@ def without_repeats(docs: DataFrame, window: int = 35, digest: bool = False) ->
     texts = docs.select(*row_key(), text_or_empty().alias("text"))
 
     @F.pandas_udf("n_words bigint, n_removed bigint, kept string")
-    def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, low: pd.Series, high: pd.Series) -> pd.DataFrame:
         rows = []
-        for t, s in zip(text, spans):
-            n, removed, kept = _cut(t, s)
+        for spans in zip(text, low, high):
+            n, removed, kept = _cut(*spans)
             rows.append((n, removed, hashlib.sha256(kept).hexdigest() if digest else kept.decode("utf-8", "replace")))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
     doc_id = F.when(~F.col("__no_id"), F.col("__id")).alias("doc_id")
     return (texts.join(repeated_spans(texts, window), KEYS, "left")
-            .select(doc_id, cut("text", "spans").alias("cut")).select("doc_id", "cut.*"))
+            .select(doc_id, cut("text", "low", "high").alias("cut")).select("doc_id", "cut.*"))
 
 
 def unique_passages(spark: SparkSession, data_dir: str) -> DataFrame:

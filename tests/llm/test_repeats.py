@@ -43,9 +43,10 @@ def brute_force(rows, window):
     return sorted(found, key=repr)
 
 
-@pytest.mark.parametrize("window, crowd, block", [(12, 1000, 100_000), (12, 2, 50), (35, 1000, 300)])
-def test_spans_match_brute_force(spark, monkeypatch, window, crowd, block):
+@pytest.mark.parametrize("window, crowd, block, heavy", [(12, 1000, 100_000, 16), (12, 2, 50, 1), (35, 1000, 300, 2)])
+def test_spans_match_brute_force(spark, monkeypatch, window, crowd, block, heavy):
     monkeypatch.setattr(repeats, "CROWD", crowd)
+    monkeypatch.setattr(repeats, "HEAVY", heavy)
     monkeypatch.setattr(repeats, "BLOCK_WORDS", block)
     rows = corpus()
     got = repeats.without_repeats(spark.createDataFrame(rows, SCHEMA), window).collect()
