@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiwatch.llm.common import documents, row_key, text_or_empty
+from lexiwatch.llm.common import documents, row_key, stored, text_or_empty
 
 #: Words of an anchor phrase.
 PHRASE = 8
@@ -132,7 +132,7 @@ def _segment_rows(texts: DataFrame, window: int) -> DataFrame:
     together = Window.partitionBy("anchor", "salt").orderBy("segment").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     return (rows.withColumn("times", F.count(F.lit(1)).over(together))
-            .where(((F.col("times") > 1) | (F.col("salt") > 0)) & (F.col("windows") > 0)))
+            .where(((F.col("times") > 1) | (F.col("salt") > 0)) & (F.col("windows") > 0)).drop("times"))
 
 
 def _joined(found: list[tuple]) -> pd.DataFrame:
@@ -273,7 +273,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
     ``low`` and ``high`` list where spans of words start and end, the end excluded; they may overlap.
     """
-    found = _segment_rows(texts, window)
+    found = stored(_segment_rows(texts, window), "segments")
     repeated = _match(_shards(texts, _reference(found), window), window).groupBy("segment", "salt").agg(
         F.min("before").alias("before"), F.min("after").alias("after"))
     span = F.struct((F.col("start") + F.col("before")).alias("low"),
