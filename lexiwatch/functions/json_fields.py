@@ -7,12 +7,26 @@ apart from numbers that a plain cast would silently stringify.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Everything up to a number outside strings, and the number.
+NEXT_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
+def select_once(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select columns that cost much to compute, such as parsed ones.
+
+    Spark moves later filters below a plain selection and computes its expressions again in each
+    of them. It leaves them above a generator, where they read the finished columns.
+
+    Also has the session accept JSON objects that repeat a key, of which the last one counts.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def parse_json(c: Column) -> Column:
     """The text as a variant if it is exactly one JSON value, else null.
 
@@ -70,9 +84,12 @@ def as_double(v: Column) -> Column:
 def json_text(v: Column, source: Column, path: str) -> Column:
     """A JSON string's value, or the text of any other value, read at ``path`` of the ``source``.
 
-    A variant stores 1.0 as 1 and sorts the members of objects, so it can't give the text.
+    A variant stores 1.50 as 1.5 and sorts the members of objects, so it can't give the text. For
+    numbers, those of the source are put in quotes and read as strings.
     """
-    return F.when(is_string(v), as_string(v)).when(v.isNotNull(), F.get_json_object(source, path))
+    quoted = F.try_parse_json(F.regexp_replace(source, NEXT_NUMBER, '$1"$2"'))
+    return (F.when(is_string(v), as_string(v)).when(is_number(v), F.try_variant_get(quoted, path, "string"))
+            .when(v.isNotNull(), F.get_json_object(source, path)))
 
 
 def object_values(v: Column) -> Column:

@@ -46,7 +46,7 @@ def unwrap_container_logs(raw: DataFrame) -> DataFrame:
         F.when(J.is_string(log_v), J.as_string(log_v)).alias("__log"),
         F.when(J.is_string(stream_v), J.as_string(stream_v)).alias("stream"))
     time_s = F.col("__time")
-    ts = F.when(time_s.rlike(RFC3339), F.try_to_timestamp(time_s))
+    ts = F.when(time_s.rlike(RFC3339), F.try_to_timestamp(F.upper(time_s)))
     with_ts = typed.withColumn("ts", ts)
     reason = (F.when(F.col("__bad_json"), "malformed").when(~F.col("__obj"), "not_object")
               .when(~F.col("__log_ok"), "log_not_string")
@@ -55,8 +55,8 @@ def unwrap_container_logs(raw: DataFrame) -> DataFrame:
     line = F.when(raw_line.endswith("\n"), F.expr("substring(__log, 1, length(__log) - 1)")).otherwise(raw_line)
     container = F.col("container")
     container = F.when(container.startswith("/"), F.expr("substring(container, 2)")).otherwise(container)
-    return with_ts.select(
-        "line_id", container.alias("container"), "stream", "ts", line.alias("line"),
+    return J.select_once(
+        with_ts, "line_id", container.alias("container"), "stream", "ts", line.alias("line"),
         reason.isNull().alias("usable"), reason.alias("reason"))
 
 
@@ -97,8 +97,8 @@ def parse_events(lines: DataFrame) -> DataFrame:
     ev = F.col("__ev")
     ss = J.member(ev, "sample_size")
     detector = F.coalesce(_string_field(ev, "detector"), _string_field(ev, "detector_type"))
-    return flagged.select(
-        "line_id", "container", "ts", "line", "is_event",
+    return J.select_once(
+        flagged, "line_id", "container", "ts", "line", "is_event",
         *[_string_field(ev, k).alias(k) for k in ("service", "event", "status", "level", "metric", "message")],
         detector.alias("detector"),
         F.when(J.json_type(ss).rlike(INTEGRAL_TYPE), F.variant_get(ss, "$", "bigint")).alias("sample_size"),

@@ -37,8 +37,7 @@ def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """
     reason, text = body_validation(F.col("body"))
     unique = requests if requests.isStreaming else distinct_requests(requests)
-    parsed = unique.select(
-        "request_id", "service", *keep, reason.alias("reason"), text.alias("text"))
+    parsed = J.select_once(unique, "request_id", "service", *keep, reason.alias("reason"), text.alias("text"))
     return parsed.select("request_id", "service", F.col("reason").isNull().alias("valid"),
                          "text", "reason", *keep)
 
@@ -73,7 +72,7 @@ def normalize_replies(requests: DataFrame) -> DataFrame:
              .when(J.is_number(p), J.as_double(p)))
     prob = F.when(value > 1, value / F.lit(100.0)).otherwise(value)
 
-    parsed = distinct_requests(requests).withColumn("__reply", J.parse_json(reply))
+    parsed = J.select_once(distinct_requests(requests), "request_id", "service", "reply", J.parse_json(reply).alias("__reply"))
     out = parsed.where(J.is_object(v)).select(
         "request_id", "service", label.alias("label"), prob.alias("probability"))
     inferred = F.when(F.col("probability") >= 0.5, F.lit("spam")).otherwise(F.lit("ham"))

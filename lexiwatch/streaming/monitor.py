@@ -1,12 +1,17 @@
-"""Streaming prediction monitor: per-service count window and lifetime counter in state.
-
-State per service is bounded: the newest ``window`` (seq, probability) pairs
-and the lifetime count. Within a micro-batch a service's rows are sorted by
-seq; across batches arrival order rules (seq increases with arrival).
-Alerts are numbered by lifetime ordinal, so they match the batch operator
-whatever the micro-batch cuts. Control rows (``kind = 'reset'``) clear the
-window and counter; predictions with ts at or before the last reset are
-ignored.
+"""Streaming prediction monitor: exact windows, counters and alerts, in whatever order rows arrive.
+
+An alert depends on how many predictions of its service come before it, so that one late row
+renumbers all later ones. The monitor therefore keeps an index by order statistics. The state
+store holds the scores of each service in ranges of ``seq``, and a micro-batch touches only the
+ranges that it has rows for. Each of these hands out its number of rows, its newest scores, and
+its low-confidence rows with their place in the range. A running sum of the row numbers turns places
+into ordinals; alerts of later ranges are numbered anew without their predictions.
+
+State grows with the predictions, some 16 bytes each, but no group is larger than a range. For
+long histories use the RocksDB state store, which keeps state on disk.
+
+A monitoring reset, also a late one, removes the predictions up to its time: see
+``stream_monitor_reset``.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -26,102 +31,113 @@ from lexiwatch.plans.serving import stats_events
 from lexiwatch.session import list_dirs, new_work_dir
 from lexiwatch.streaming.common import batch_writer, latest_per_key, read_batches, run_until_caught_up, table_stream
 
-OUTPUT_SCHEMA = ("kind string, service string, seq bigint, ordinal bigint, value double, "
-                 "total_predictions bigint, positive_predictions bigint, negative_predictions bigint, "
-                 "positive_ratio double, avg_confidence double, confidence_std double, "
-                 "low_confidence_count bigint, lifetime_count bigint, last_reset_us bigint")
-STATE_SCHEMA = "lifetime bigint, last_reset_us bigint, seqs array<bigint>, probs array<double>"
-INPUT_COLUMNS = ("kind", "service", "seq", "ts_us", "probability")
-
-
-def monitor_state_fn(window: int = M.WINDOW_SIZE, every: int = 100, low: float = M.LOW_CONFIDENCE):
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        service = key[0]
-        if state.exists:
-            lifetime, last_reset, seqs, probs = state.get
-            seqs, probs = list(seqs), list(probs)
-        else:
-            lifetime, last_reset, seqs, probs = 0, None, [], []
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        resets = rows[rows["kind"] == "reset"]
-        if len(resets):
-            newest = int(resets["ts_us"].max())
-            if last_reset is None or newest > last_reset:
-                last_reset, lifetime, seqs, probs = newest, 0, [], []
-        preds = rows[rows["kind"] == "prediction"].sort_values("seq")
-        if last_reset is not None:
-            preds = preds[preds["ts_us"] > last_reset]
-        p = preds["probability"].to_numpy(dtype="float64")
-        conf = np.abs(p - 0.5) * 2.0
-        ordinals = lifetime + np.arange(1, len(p) + 1, dtype="int64")
-        hit = (ordinals % every == 0) & (conf < low)
-        out = []
-        if hit.any():
-            out.append(pd.DataFrame({"kind": "alert", "service": service,
-                                     "seq": preds["seq"].to_numpy()[hit].astype("int64"),
-                                     "ordinal": ordinals[hit], "value": conf[hit]}))
-        lifetime += len(p)
-        seqs = (seqs + preds["seq"].astype("int64").tolist())[-window:]
-        probs = (probs + p.tolist())[-window:]
-        wp = np.asarray(probs, dtype="float64")
-        wc = np.abs(wp - 0.5) * 2.0
-        n = len(wp)
-        pos = int((wp >= 0.5).sum())
-        stats = {"kind": "stats", "service": service, "total_predictions": n, "positive_predictions": pos,
-                 "negative_predictions": n - pos, "positive_ratio": (pos / n) if n else 0.0,
-                 "avg_confidence": float(wc.mean()) if n else 0.0,
-                 "confidence_std": float(wc.std()) if n else 0.0,
-                 "low_confidence_count": int((wc < low).sum()), "lifetime_count": lifetime,
-                 "last_reset_us": last_reset}
-        out.append(pd.DataFrame([stats]))
-        state.update((lifetime, last_reset, seqs, probs))
-        frame = pd.concat(out, ignore_index=True)
-        cols = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
-        yield frame.reindex(columns=cols)
-
-    return fn
-
-
-def prediction_rows(predictions: DataFrame) -> DataFrame:
-    return M.scored(predictions).select(F.lit("prediction").alias("kind"), "service", "seq",
-                                        F.unix_micros("ts").alias("ts_us"), "probability")
-
-
-def monitor_batch(df: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-    stats = df.where(F.col("kind") == "stats").drop("kind", "seq", "ordinal", "value").withColumn(
-        "batch_id", F.lit(batch_id))
-    alerts = df.where(F.col("kind") == "alert").select(
-        "service", "seq", "ordinal", F.lit("info").alias("level"), F.lit("confidence").alias("metric"),
-        "value", F.lit(M.LOW_CONFIDENCE).alias("threshold"),
-        F.lit("Low confidence prediction detected").alias("message"))
-    alert_events = alerts.select(F.to_json(F.struct(
-        "service", F.lit("monitoring_alert").alias("event"), F.lit(1).alias("version"), "level", "message",
-        "metric", "value", "threshold")).alias("line"))
-    snapshot_events = stats_events(stats.drop("batch_id", "last_reset_us")).select("line")
-    return {"stats": stats, "alerts": alerts, "alert_events": alert_events, "stats_events": snapshot_events}
-
-
-def start_monitor(stream_rows: DataFrame, out_dir: str, checkpoint: str) -> None:
-    monitored = stream_rows.groupBy("service").applyInPandasWithState(
-        monitor_state_fn(), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    run_until_caught_up(monitored.writeStream.foreachBatch(batch_writer(out_dir, monitor_batch)), checkpoint)
+#: Sequence numbers in one range of the index.
+RANGE_WIDTH = 8192
+INDEX_SCHEMA = ("service string, part bigint, rows bigint, recent_seq array<bigint>, recent_probability array<double>, "
+                "low_seq array<bigint>, low_place array<bigint>, low_value array<double>")
+STATE_SCHEMA = "seqs array<bigint>, probabilities array<double>"
+
+
+def range_index(window: int = M.WINDOW_SIZE, low: float = M.LOW_CONFIDENCE):
+    """State function that adds a micro-batch's rows to one range and returns its index entry."""
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seqs, scores = (list(part) for part in state.get) if state.exists else ([], [])
+        for frame in frames:
+            seqs += frame["seq"].tolist()
+            scores += frame["probability"].tolist()
+        order = np.argsort(seqs, kind="stable")
+        seqs, scores = np.array(seqs, np.int64)[order], np.array(scores)[order]
+        state.update((seqs.tolist(), scores.tolist()))
+        confidence = np.abs(scores - 0.5) * 2.0
+        unsure = np.flatnonzero(confidence < low)
+        yield pd.DataFrame({
+            "service": key[0], "part": key[1], "rows": len(seqs), "recent_seq": [seqs[-window:]],
+            "recent_probability": [scores[-window:]], "low_seq": [seqs[unsure]], "low_place": [unsure + 1],
+            "low_value": [confidence[unsure]]})
+
+    return update
+
+
+def window_statistics(index: DataFrame, window: int = M.WINDOW_SIZE) -> DataFrame:
+    """Statistics of each service's newest predictions, from its newest ranges."""
+    newer = Window.partitionBy("service").orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    recent = (index.withColumn("newer", F.coalesce(F.sum("rows").over(newer), F.lit(0))).where(F.col("newer") < window)
+              .select("service", F.explode(F.arrays_zip("recent_seq", "recent_probability")).alias("r"))
+              .select("service", F.col("r.recent_seq").alias("seq"), F.col("r.recent_probability").alias("probability")))
+    return M.window_stats(M.last_n(recent, n=window), index.groupBy("service").agg(F.sum("rows").alias("lifetime_count")))
+
+
+def numbered_alerts(index: DataFrame, every: int = 100) -> DataFrame:
+    """(service, part, alerts) for every range: its low-confidence rows whose ordinal is a multiple of ``every``."""
+    older = Window.partitionBy("service").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    rows = F.transform(F.arrays_zip("low_seq", "low_place", "low_value"), lambda r: F.struct(
+        r["low_seq"].alias("seq"), (r["low_place"] + F.col("older")).alias("ordinal"), r["low_value"].alias("value")))
+    return index.withColumn("older", F.coalesce(F.sum("rows").over(older), F.lit(0))).select(
+        "service", "part", F.filter(rows, lambda r: r["ordinal"] % every == 0).alias("alerts"))
+
+
+def alert_rows(numbered: DataFrame) -> DataFrame:
+    return numbered.select("service", F.explode("alerts").alias("a")).select(
+        "service", "a.seq", "a.ordinal", F.lit("info").alias("level"), F.lit("confidence").alias("metric"), "a.value",
+        F.lit(M.LOW_CONFIDENCE).alias("threshold"), F.lit("Low confidence prediction detected").alias("message"))
+
+
+def monitor_batch(out_dir: str):
+    """Outputs of a micro-batch: changed index entries, statistics of their services, and renumbered alerts."""
+    def outputs(changed: DataFrame, batch_id: int) -> dict:
+        spark = changed.sparkSession
+
+        def affected(entries: DataFrame) -> DataFrame:
+            """The newest entries of all services that changed, and from which range on."""
+            first = entries.groupBy("service").agg(F.min("part").alias("first"))
+            return latest_per_key(read_batches(spark, out_dir, "index"), ["service", "part"]).join(first, "service")
+
+        def alert_events(_: DataFrame) -> DataFrame:
+            numbered = alert_rows(spark.read.parquet(f"{out_dir}/numbered/batch_id={batch_id}"))
+            return numbered.select(F.to_json(F.struct(
+                "service", F.lit("monitoring_alert").alias("event"), F.lit(1).alias("version"), "level", "message", "metric",
+                "value", "threshold", "seq", "ordinal")).alias("line"))
+
+        def renumbered(entries: DataFrame) -> DataFrame:
+            found = affected(entries)
+            return numbered_alerts(found).join(found.select("service", "part", "first"), ["service", "part"]).where(
+                "part >= first").drop("first")
+
+        return {"index": changed, "stats": lambda entries: window_statistics(affected(entries)),
+                "numbered": renumbered, "alert_events": alert_events,
+                "stats_events": lambda _: stats_events(
+                    spark.read.parquet(f"{out_dir}/stats/batch_id={batch_id}")).select("line")}
+
+    return outputs
+
+
+def start_monitor(predictions: DataFrame, out_dir: str, checkpoint: str) -> None:
+    ranges = M.scored(predictions).select("service", F.floor(F.col("seq") / RANGE_WIDTH).alias("part"), "seq", "probability")
+    index = ranges.groupBy("service", "part").applyInPandasWithState(
+        range_index(), INDEX_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    run_until_caught_up(index.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir, monitor_batch(out_dir))),
+                        checkpoint)
 
 
 STATS_COLUMNS = ("service", "total_predictions", "positive_predictions", "negative_predictions", "positive_ratio",
                  "avg_confidence", "confidence_std", "low_confidence_count", "lifetime_count")
 
 
-def final_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, out_dir, "stats"), ["service"]).select(*STATS_COLUMNS)
+def monitor_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The alerts that hold after all that the monitor has read."""
+    return alert_rows(latest_per_key(read_batches(spark, f"{work_dir}/out", "numbered"), ["service", "part"]))
 
 
 def stream_prediction_monitor(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
                               source: str | None = None, work_dir: str | None = None) -> DataFrame:
-    """Run the monitor over the prediction table as a stream; returns the final statistics."""
+    """Run the monitor over the prediction table as a stream; returns the final statistics.
+
+    Files may come in any order. A call with the ``work_dir`` of an earlier one resumes where that stopped.
+    """
     work = work_dir or new_work_dir(spark, "stream_monitor")
     stream = table_stream(spark, data_dir, "predictions", max_files_per_trigger, path=source)
-    start_monitor(prediction_rows(stream), f"{work}/out", f"{work}/checkpoint")
-    return final_stats(spark, f"{work}/out")
+    start_monitor(stream, f"{work}/out", f"{work}/checkpoint")
+    return latest_per_key(read_batches(spark, f"{work}/out", "stats"), ["service"]).select(*STATS_COLUMNS)
 
 
 RESET_MESSAGES = ("Resetting monitoring state", "Resetting spam monitoring state")

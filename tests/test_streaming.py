@@ -46,9 +46,26 @@ def test_prediction_monitor_stream_equals_batch(spark, sf0001):
     batch = M.prediction_stats(preds)
     cols = list(SM.STATS_COLUMNS)
     rows_equal(final.collect(), [tuple(r[c] for c in cols) for r in batch.select(*cols).collect()], cols)
-    alerts = spark.read.parquet(f"{work}/out/alerts").select("service", "seq", "ordinal")
-    want = M.low_confidence_alerts(preds).select("service", "seq", "ordinal")
-    assert sorted(alerts.collect()) == sorted(want.collect())
+    alerts = SM.monitor_alerts(spark, work)
+    assert sorted(alerts.collect()) == sorted(M.low_confidence_alerts(preds).select(*alerts.columns).collect())
+
+
+def test_prediction_monitor_takes_files_in_any_order(spark, monkeypatch):
+    # Predictions made up for the test: more than a window for one service, ranges without rows, and missing scores.
+    monkeypatch.setattr(SM, "RANGE_WIDTH", 700)
+    rows = [(i + 5000 * (i > 3000), f"sentiment-api-0{1 + (i % 5 == 0)}", None if i % 50 == 0 else float("nan") if i % 51 == 0 else (i * 37 % 101) / 100)
+            for i in range(4000)]
+    preds = spark.createDataFrame(rows, "seq bigint, service string, probability double")
+    src, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for name, part in enumerate([2, 0, 3, 1]):  # rows of each quarter, and a few of all, in files out of order
+        preds.where(F.when(F.col("seq") % 97 == 0, F.col("seq") % 4).otherwise(F.floor(F.col("seq") / 2250)) == part) \
+            .coalesce(1).write.parquet(f"{src}/part={name}")
+    final = SM.stream_prediction_monitor(spark, src, max_files_per_trigger=1, source=src, work_dir=work)
+    cols = list(SM.STATS_COLUMNS)
+    rows_equal(final.collect(), [tuple(r) for r in M.prediction_stats(preds).select(*cols).collect()], cols)
+    alerts = SM.monitor_alerts(spark, work)
+    assert sorted(alerts.collect()) == sorted(M.low_confidence_alerts(preds).select(*alerts.columns).collect())
+    assert alerts.count() > 5
 
 
 def test_log_metrics_stream_equals_batch(spark, sf0001):
