@@ -104,16 +104,15 @@ def test_sparse_ks_equals_dense(spark):
     ref_counts = D.value_counts(ref_df, [])
     cur_counts = D.value_counts(cur_df.withColumnRenamed("g", "service"), ["service"])
     groups = spark.createDataFrame([("s1", m)], "service string, m long")
-    grid = D.feature_grid(groups, ["service"], nf + 1)  # one extra feature, zero on both sides
-    merged = D.merged_counts(grid, ["service"], ref_counts, cur_counts)
-    got = {r.feature: (r.statistic, r.p_value) for r in D.ks_features(grid, ["service"], merged, n).collect()}
+    tested = (groups, ["service"], D.baseline_terms(ref_counts), cur_counts, n, nf + 1)  # one more feature, zero on both sides
+    got = {r.feature: (r.statistic, r.p_value) for r in D.ks_features(*tested).collect()}
     for j in range(nf):
         d = _dense_ks(ref[:, j], cur[:, j])
         assert abs(got[j][0] - d) < 1e-12
         assert abs(got[j][1] - _pvalue(d, n, m)) < 1e-12
     assert got[nf] == (0.0, 1.0)
 
-    chi = {r.feature: r for r in D.chi2_features(grid, ["service"], merged, n).collect()}
+    chi = {r.feature: r for r in D.chi2_features(*tested).collect()}
     for j in range(nf):
         cats = np.unique(np.concatenate([ref[:, j], cur[:, j]]))
         o = np.array([[np.sum(ref[:, j] == c) for c in cats], [np.sum(cur[:, j] == c) for c in cats]], float)
