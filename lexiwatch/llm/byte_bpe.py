@@ -32,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A token always begins at a space that a non-space follows, so a text can be cut there.
 CUT = re.compile(r"(?= \S)")
 #: Words remembered by a worker, and characters of a block of documents.
-REMEMBERED, BLOCK_CHARS = 500_000, 8_000_000
+REMEMBERED, BLOCK_CHARS = 500_000, 6_000_000
 #: Above every token id: a pair of tokens is numbered left * WIDTH + right.
 WIDTH = 1 << 31
 
@@ -113,15 +113,13 @@ class Vocabulary:
         self.known |= {p: b"".join([ids[w] for w in ws]) for p, ws in split.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed token ids of each text. Texts are cut twice, so that only distinct pieces are held."""
+        """Packed token ids of each text."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new: set[str] = set()
-        for text in texts:
-            new.update(CUT.split(text))
-        self.learn(new.difference(self.known))
+        cut = [CUT.split(text) for text in texts]
+        self.learn(set().union(*cut).difference(self.known))
         known = self.known.__getitem__
-        return [b"".join(map(known, CUT.split(text))) for text in texts]
+        return [b"".join(map(known, pieces)) for pieces in cut]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
