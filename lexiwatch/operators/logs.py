@@ -299,12 +299,12 @@ def rules_table(spark, rules=ALERT_RULES) -> DataFrame:
                                  "rule string, range_minutes int, threshold int")
 
 
-def alert_rule_states(matches: DataFrame, rules: DataFrame, start, end) -> DataFrame:
-    """Rule firings at every whole minute t in [start, end].
+def rule_counts(matches: DataFrame, rules: DataFrame, start, end) -> DataFrame:
+    """``(rule, threshold, eval_time, value)``: lines counted at every whole minute in [start, end] that has any.
 
     Matching rows are counted per minute (window end), then each minute's count
     is added to the R evaluation times whose range covers it: a bounded
-    fan-out of R rows per (rule, minute), so no time grid is materialised.
+    fan-out of R rows per (rule, minute).
     """
     per_minute = matches.groupBy("rule", window_end(F.col("ts"), MINUTE).alias("m")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -313,6 +313,29 @@ def alert_rule_states(matches: DataFrame, rules: DataFrame, start, end) -> DataF
         F.explode(F.sequence(F.lit(0), F.col("range_minutes") - 1)).alias("k"), "m").select(
         "rule", "threshold", "n",
         F.timestamp_micros(F.unix_micros("m") + F.col("k") * F.lit(60_000_000)).alias("eval_time"))
-    counts = spread.where((F.col("eval_time") >= F.lit(start)) & (F.col("eval_time") <= F.lit(end))) \
+    return spread.where((F.col("eval_time") >= F.lit(start)) & (F.col("eval_time") <= F.lit(end))) \
         .groupBy("rule", "threshold", "eval_time").agg(F.sum("n").cast("bigint").alias("value"))
-    return counts.where(F.col("value") > F.col("threshold")).select("rule", "eval_time", "value")
+
+
+def alert_rule_states(matches: DataFrame, rules: DataFrame, start, end) -> DataFrame:
+    """Rule firings at every whole minute t in [start, end]."""
+    return rule_counts(matches, rules, start, end).where(F.col("value") > F.col("threshold")).select(
+        "rule", "eval_time", "value")
+
+
+def alert_rule_history(matches: DataFrame, rules: DataFrame, start, end) -> DataFrame:
+    """The longest stretches of evaluation times in which a rule was in one state.
+
+    States are Firing, Normal, and NoData where no line counts. The grid of evaluation times
+    depends on the period and the rules, not on the number of log lines.
+    """
+    grid = rules.select("rule", F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 minute"))).alias("eval_time"))
+    value = F.col("value")
+    states = grid.join(rule_counts(matches, rules, start, end), ["rule", "eval_time"], "left").withColumn(
+        "state", F.when(value.isNull(), "NoData").when(value > F.col("threshold"), "Firing").otherwise("Normal"))
+    in_order = Window.partitionBy("rule").orderBy("eval_time")
+    changed = (~F.col("state").eqNullSafe(F.lag("state").over(in_order))).cast("int")
+    return (states.withColumn("changed", changed).withColumn("stretch", F.sum("changed").over(in_order))
+            .groupBy("rule", "stretch", "state").agg(
+                F.min("eval_time").alias("from_time"), F.max("eval_time").alias("to_time"),
+                F.count(F.lit(1)).alias("evaluations"), F.coalesce(F.max("value"), F.lit(0)).alias("peak")).drop("stretch"))

@@ -42,7 +42,7 @@ def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
                          "text", "reason", *keep)
 
 
-def normalize_replies(requests: DataFrame) -> DataFrame:
+def normalize_replies(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Label and probability extracted from replies of several JSON shapes.
 
     label: first non-null of label / prediction / class, first element of an
@@ -72,9 +72,10 @@ def normalize_replies(requests: DataFrame) -> DataFrame:
              .when(J.is_number(p), J.as_double(p)))
     prob = F.when(value > 1, value / F.lit(100.0)).otherwise(value)
 
-    parsed = J.select_once(distinct_requests(requests), "request_id", "service", "reply", J.parse_json(reply).alias("__reply"))
+    parsed = J.select_once(distinct_requests(requests), "request_id", "service", "reply", *keep,
+                           J.parse_json(reply).alias("__reply"))
     out = parsed.where(J.is_object(v)).select(
-        "request_id", "service", label.alias("label"), prob.alias("probability"))
+        "request_id", "service", label.alias("label"), prob.alias("probability"), *keep)
     inferred = F.when(F.col("probability") >= 0.5, F.lit("spam")).otherwise(F.lit("ham"))
     return out.withColumn("label", F.when(F.col("label").isNull() & F.col("probability").isNotNull(),
                                           inferred).otherwise(F.col("label")))

@@ -114,3 +114,9 @@ def _instant(text: str):
 def alert_rule_states(spark: SparkSession, data_dir: str, period=ALERT_PERIOD) -> DataFrame:
     matches = L.rule_matches(_events(spark, data_dir))
     return L.alert_rule_states(matches, L.rules_table(spark), _instant(period[0]), _instant(period[1]))
+
+
+def alert_rule_history(spark: SparkSession, data_dir: str, period=ALERT_PERIOD) -> DataFrame:
+    """When each log alert rule was firing, normal or without data."""
+    matches = L.rule_matches(_events(spark, data_dir))
+    return L.alert_rule_history(matches, L.rules_table(spark), _instant(period[0]), _instant(period[1]))

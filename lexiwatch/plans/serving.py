@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexiwatch.functions.timeparts import utc_day, utc_hour_start
 from lexiwatch.operators import monitor as M
 from lexiwatch.operators import requests as R
-from lexiwatch.operators.drift import ks_two_sample
+from lexiwatch.operators.drift import category_drift, ks_two_sample
 from lexiwatch.plans.sentiment import trained_sentiment
 from lexiwatch.session import new_work_dir
 from lexiwatch.sources.tables import read_table
@@ -104,6 +104,21 @@ def tabular_drift(spark: SparkSession, data_dir: str, split_at: str = PERIOD_MID
                       (F.col("p_value") < F.lit(p_threshold / n_features)).alias("drift"))
 
 
+def request_mix_drift(spark: SparkSession, data_dir: str, split_at: str = PERIOD_MIDPOINT,
+                      p_threshold: float = 0.05) -> DataFrame:
+    """Per service: did the mix of status codes, outcomes and answered labels change in the second half?"""
+    requests = _requests(spark, data_dir)
+    side = F.when(F.col("received_at") < F.to_timestamp(F.lit(split_at)), "ref").otherwise("cur").alias("side")
+    calls = R.parse_requests(requests, keep=("received_at", "http_status")).select("service", side, F.inline(F.array(
+        F.struct(F.lit("http_status").alias("feature"), F.col("http_status").cast("string").alias("value")),
+        F.struct(F.lit("outcome").alias("feature"), F.coalesce("reason", F.lit("valid")).alias("value")))))
+    labels = R.normalize_replies(requests, keep=("received_at",)).select(
+        "service", side, F.lit("label").alias("feature"), F.col("label").alias("value"))
+    tests = category_drift(calls.unionByName(labels), ["service", "feature"])
+    return tests.select("service", "feature", "statistic", "dof", "p_value", (F.col("p_value") < p_threshold / 3).alias("drift"),
+                        "grown", "share_before", "share_after")
+
+
 def daily_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service and UTC day: traffic, rejections, server errors, prediction volume and shares."""
     parsed = R.parse_requests(_requests(spark, data_dir), keep=("received_at", "http_status"))
