@@ -48,7 +48,7 @@ def sparse_vectors(features: DataFrame, key_col: str, size: int, bias: bool = Tr
     return _vectors_from_entries(entries, key_col, size, bias)
 
 
-def _vectors_from_entries(entries: DataFrame, key_col: str, size: int, bias: bool) -> DataFrame:
+def _vectors_from_entries(entries: DataFrame, key_col: str, size: int, bias: bool, keep: tuple[str, ...] = ()) -> DataFrame:
     idx = F.transform("e", lambda x: x["term_id"])
     val = F.transform("e", lambda x: x["weight"].cast("double"))
     total = size + 1 if bias else size
@@ -59,7 +59,7 @@ def _vectors_from_entries(entries: DataFrame, key_col: str, size: int, bias: boo
                    idx.alias("indices"), val.alias("values"))
     schema = StructType([StructField("v", VectorUDT())])
     return entries.select(F.col(key_col),
-                          F.from_json(F.to_json(F.struct(vec.alias("v"))), schema)["v"].alias("features"))
+                          F.from_json(F.to_json(F.struct(vec.alias("v"))), schema)["v"].alias("features"), *keep)
 
 
 def training_frame(features: DataFrame, labels: DataFrame, key_col: str, label_col: str,
@@ -71,8 +71,7 @@ def training_frame(features: DataFrame, labels: DataFrame, key_col: str, label_c
     rows = labels.select(key_col, F.col(label_col).cast("double").alias("label")) \
         .join(vecs, on=key_col, how="left") \
         .withColumn("e", F.coalesce(F.col("e"), empty))
-    return _vectors_from_entries(rows, key_col, size, bias=True).join(
-        rows.select(key_col, "label"), on=key_col)
+    return _vectors_from_entries(rows, key_col, size, bias=True, keep=("label",))
 
 
 def fit_logistic(spark: SparkSession, features: DataFrame, labels: DataFrame, key_col: str,
@@ -80,7 +79,7 @@ def fit_logistic(spark: SparkSession, features: DataFrame, labels: DataFrame, ke
                  tol: float = 1e-12) -> LinearModel:
     """Fit the penalised-bias objective; returns weights per term and the bias."""
     train = training_frame(features, labels, key_col, label_col, n_features)
-    n = train.count()
+    n = labels.count()  # each labelled row is one training row
     zero = spark.createDataFrame(
         [(None,)], StructType([StructField(key_col, labels.schema[key_col].dataType)])).select(
         F.col(key_col),
