@@ -1,4 +1,4 @@
-"""Cleaning, tokens, TF-IDF and sequence encoding on small hand-made rows."""
+"""Cleaning, tokens, TF-IDF and sequence encoding on small rows with known results."""
 
 import math
 from collections import Counter
