@@ -4,7 +4,8 @@ A text is first reduced to its words in lower case, single-spaced. Fixed phrases
 found as whole consecutive words. Notices may differ by a few edits: a notice allowed
 ``k`` edits is cut into ``k + 1`` pieces, one of which must then occur unchanged, so a
 plain search for the pieces finds every candidate place. There the ``regex`` library's
-bounded-error matching confirms the notice and counts its edits.
+bounded-error matching confirms the notice and counts its edits. Edits may not touch the words
+that tell one licence from another, such as its name or version.
 
 Null and empty texts have no words and no labels. A place that repeats is reported each
 time. Words are numbered from 0.
@@ -37,6 +38,10 @@ NOTICES = {
     "dedicated to the public domain": "public-domain",
 }
 
+#: Words of a notice that must stand unchanged, by label.
+DECIDING = {"mit": ["mit"], "apache-2.0": ["apache", "2 0"], "gpl": ["gnu general"], "lgpl": ["lesser"], "mpl": ["mozilla"],
+            "cc-by-nc": ["cc by nc"], "cc-by-sa": ["cc by sa"], "cc-by": ["attribution"], "public-domain": ["public domain"]}
+
 #: One edit is allowed for so many characters of a notice.
 CHARS_PER_EDIT = 12
 
@@ -63,8 +68,9 @@ def _places(text: str, part: str):
 class Notice:
     """A notice with its exact pieces and its error-tolerant pattern."""
 
-    def __init__(self, words: str, label: str, chars_per_edit: int):
+    def __init__(self, words: str, label: str, chars_per_edit: int, deciding: list[str] | None = None):
         self.words, self.label = words, label
+        self.deciding = [f" {part} " for part in deciding or [] if f" {part} " in f" {words} "]
         self.edits = len(words) // chars_per_edit
         cuts = [len(words) * i // (self.edits + 1) for i in range(self.edits + 2)]
         self.seeds = [(a, words[a:b]) for a, b in zip(cuts, cuts[1:])]
@@ -77,7 +83,8 @@ class Notice:
         for start in starts:
             low, high = max(done, start - self.edits), start + len(self.words) + self.edits
             if low < high and (found := self.pattern.search(text, low, high)):
-                yield found.start(), found.end(), sum(found.fuzzy_counts)
+                if all(part in f" {found[0].strip()} " for part in self.deciding):
+                    yield found.start(), found.end(), sum(found.fuzzy_counts)
                 done = found.end()
 
 
@@ -106,12 +113,12 @@ def scan_text(text: str, phrases: dict[str, str], notices: list[Notice]) -> dict
 
 
 def scan_licenses(text: Column, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
-                  chars_per_edit: int = CHARS_PER_EDIT) -> Column:
+                  chars_per_edit: int = CHARS_PER_EDIT, deciding: dict[str, list[str]] = DECIDING) -> Column:
     """Struct of n_words, phrases (label, word) and notices (label, words, edits, score)."""
 
     @F.arrow_udf(SCAN_DDL)
     def scan(texts: pa.Array) -> pa.Array:
-        known = [Notice(words, label, chars_per_edit) for words, label in notices.items()]
+        known = [Notice(words, label, chars_per_edit, deciding.get(label)) for words, label in notices.items()]
         return pa.array([scan_text(t.as_py() or "", phrases, known) for t in texts], SCAN)
 
     return scan(text)

@@ -73,6 +73,16 @@ def test_licence_phrases_and_altered_notices(spark):
     assert [(n["edits"], n["first_word"], n["last_word"]) for n in close["notices"]] == [(2, 0, 4)]
 
 
+def test_notices_of_other_licences_are_told_apart(spark):
+    texts = {"Released under the MPL license": [], "Licensed under CC BY-ND 4.0": [],
+             "Licensed under the Apache License, Version 1.0": [], "Licenced under the Apache Licence, Version 2.0": ["apache-2.0"],
+             "Relased under th MIT license.": ["mit"], "Licensed under the GNU Lesser General Public License": ["lgpl"],
+             "licensed under the gnu general public licence": ["gpl"], "Licensd under CC BY-SA 4.0": ["cc-by-sa"]}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = docs.select("text", license_scan.scan_licenses(F.col("text"))["notices"]["label"].alias("labels")).collect()
+    assert {r.text: r.labels for r in got} == texts
+
+
 def leftmost(text, rule):
     return [(rule.kind, m.start(), m.end()) for m in re.finditer(rule.pattern, text) if len(m[rule.group]) >= rule.least]
 
