@@ -9,23 +9,31 @@ to the training set: its loss is constant and its gradient zero, so the
 optimum is unchanged, but it keeps the bias column from being constant (MLlib
 pins the coefficient of a constant column to zero). ``n`` then counts that row.
 
-Sparse rows reach MLlib without a Python UDF: each row's sorted indices and
-values are rendered with ``to_json`` in the storage layout of ``VectorUDT`` and
-read back with ``from_json``.
+Sparse rows are written once in the storage layout of ``VectorUDT`` and read back
+as vectors, so no row passes through Python and every iteration reads finished ones.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from lexiwatch.operators.tfidf import VECTOR
+from lexiwatch.session import new_work_dir
 
 # Coefficient tables up to this many rows are broadcast for scoring.
 BROADCAST_COEF_ROWS = 2_000_000
+# Training rows of one task: enough work to outweigh starting the task in each iteration.
+ROWS_PER_TASK = 20_000
+TRAINING_ROW = StructType([StructField("label", DoubleType()), StructField("features", VectorUDT())])
 
 
 @dataclass
@@ -38,63 +46,30 @@ class LinearModel:
     train_rows: int
 
 
-def sparse_vectors(features: DataFrame, key_col: str, size: int, bias: bool = True) -> DataFrame:
-    """``(key, features VectorUDT)`` from long-form ``(key, term_id, weight)`` rows.
-
-    With ``bias`` an extra index ``size`` carrying 1.0 is appended.
-    """
-    entries = features.groupBy(key_col).agg(
-        F.array_sort(F.collect_list(F.struct("term_id", "weight"))).alias("e"))
-    return _vectors_from_entries(entries, key_col, size, bias)
-
-
-def _vectors_from_entries(entries: DataFrame, key_col: str, size: int, bias: bool, keep: tuple[str, ...] = ()) -> DataFrame:
-    idx = F.transform("e", lambda x: x["term_id"])
-    val = F.transform("e", lambda x: x["weight"].cast("double"))
-    total = size + 1 if bias else size
-    if bias:
-        idx = F.concat(idx, F.array(F.lit(size)))
-        val = F.concat(val, F.array(F.lit(1.0)))
-    vec = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(total).alias("size"),
-                   idx.alias("indices"), val.alias("values"))
-    schema = StructType([StructField("v", VectorUDT())])
-    return entries.select(F.col(key_col),
-                          F.from_json(F.to_json(F.struct(vec.alias("v"))), schema)["v"].alias("features"), *keep)
-
-
-def training_frame(features: DataFrame, labels: DataFrame, key_col: str, label_col: str,
-                   size: int) -> DataFrame:
-    """Labelled vectors for every labelled row; rows without features get the bias alone."""
-    vecs = features.groupBy(key_col).agg(
-        F.array_sort(F.collect_list(F.struct("term_id", "weight"))).alias("e"))
-    empty = F.array().cast("array<struct<term_id:int,weight:double>>")
-    rows = labels.select(key_col, F.col(label_col).cast("double").alias("label")) \
-        .join(vecs, on=key_col, how="left") \
-        .withColumn("e", F.coalesce(F.col("e"), empty))
-    return _vectors_from_entries(rows, key_col, size, bias=True, keep=("label",))
-
-
-def fit_logistic(spark: SparkSession, features: DataFrame, labels: DataFrame, key_col: str,
-                 label_col: str, n_features: int, C: float = 1.0, max_iter: int = 1000,
-                 tol: float = 1e-12) -> LinearModel:
-    """Fit the penalised-bias objective; returns weights per term and the bias."""
-    train = training_frame(features, labels, key_col, label_col, n_features)
-    n = labels.count()  # each labelled row is one training row
-    zero = spark.createDataFrame(
-        [(None,)], StructType([StructField(key_col, labels.schema[key_col].dataType)])).select(
-        F.col(key_col),
-        F.from_json(F.to_json(F.struct(F.struct(
-            F.lit(0).cast("tinyint").alias("type"), F.lit(n_features + 1).alias("size"),
-            F.array().cast("array<int>").alias("indices"),
-            F.array().cast("array<double>").alias("values")).alias("v"))),
-            StructType([StructField("v", VectorUDT())]))["v"].alias("features"),
-        F.lit(0.0).alias("label"))
-    data = train.unionByName(zero)
+def _stored_vectors(spark: SparkSession, rows: DataFrame, n: int, size: int) -> DataFrame:
+    """``rows`` (label, vector) as MLlib training rows, the bias at index ``size``."""
+    layout = F.struct(
+        F.lit(0).cast("tinyint").alias("type"), F.lit(size + 1).alias("size"),
+        F.concat(F.col("vector.term_id"), F.col("bias.term_id")).alias("indices"),
+        F.concat(F.col("vector.weight"), F.col("bias.weight")).alias("values"))
+    path = f"{new_work_dir(spark, 'logistic')}/rows"
+    rows.repartition(math.ceil((n + 1) / ROWS_PER_TASK)).select("label", layout.alias("features")).write.parquet(path)
+    return spark.read.schema(TRAINING_ROW).parquet(path)
+
+
+def fit_vectors(spark: SparkSession, rows: DataFrame, n_features: int, C: float = 1.0, max_iter: int = 1000,
+                tol: float = 1e-12) -> LinearModel:
+    """Fit the penalised-bias objective to ``rows`` (label, vector); an empty vector leaves the bias alone."""
+    n = rows.count()
+    bias = F.array(F.struct(F.lit(n_features).alias("term_id"), F.lit(1.0).alias("weight"))).cast(VECTOR)
+    none = F.array().cast(VECTOR)
+    zero = spark.range(1).select(F.lit(0.0).alias("label"), none.alias("vector"), none.alias("bias"))
+    labelled = rows.select(F.col("label").cast("double").alias("label"), "vector", bias.alias("bias"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", fitIntercept=False,
                             standardization=False, elasticNetParam=0.0,
                             regParam=1.0 / (C * (n + 1)), maxIter=max_iter, tol=tol,
                             family="binomial")
-    model = lr.fit(data)
+    model = lr.fit(_stored_vectors(spark, labelled.unionByName(zero), n, n_features))
     weights = model.coefficients.toArray().tolist()
     coef = spark.createDataFrame(
         [(i, float(w)) for i, w in enumerate(weights[:n_features])], "term_id int, coef double")
@@ -102,6 +77,39 @@ def fit_logistic(spark: SparkSession, features: DataFrame, labels: DataFrame, ke
                        n_features=n_features, train_rows=n)
 
 
+def fit_logistic(spark: SparkSession, features: DataFrame, labels: DataFrame, key_col: str,
+                 label_col: str, n_features: int, C: float = 1.0, max_iter: int = 1000,
+                 tol: float = 1e-12) -> LinearModel:
+    """``fit_vectors`` for long-form features; labelled rows without features take part."""
+    entries = features.groupBy(key_col).agg(
+        F.array_sort(F.collect_list(F.struct("term_id", "weight"))).cast(VECTOR).alias("vector"))
+    rows = labels.select(key_col, F.col(label_col).alias("label")).join(entries, key_col, "left").select(
+        "label", F.coalesce("vector", F.array().cast(VECTOR)).alias("vector"))
+    return fit_vectors(spark, rows, n_features, C, max_iter, tol)
+
+
+def row_margins(vector: Column, coefficients: DataFrame, bias: float, n_features: int) -> Column:
+    """``w.x + b`` of each row's ``VECTOR``, computed inside the row.
+
+    The coefficients go to every task: ``n_features`` is bounded as the vocabulary of such vectors is.
+    """
+    w = np.zeros(n_features)
+    for r in coefficients.select("term_id", "coef").collect():
+        w[r.term_id] = r.coef
+
+    def margins(batch: pa.Array) -> pa.Array:
+        entries = batch.flatten()
+        row = np.repeat(np.arange(len(batch)), batch.value_lengths().to_numpy(zero_copy_only=False))
+        parts = entries.field("weight").to_numpy() * w[entries.field("term_id").to_numpy()]
+        return pa.array(np.bincount(row, parts, len(batch)) + bias)
+
+    return F.arrow_udf(margins, "double")(vector)
+
+
+def sigmoid(margin: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def linear_scores(features: DataFrame, docs: DataFrame, key_col: str, coefficients: DataFrame,
                   bias: float, coef_rows: int | None = None) -> DataFrame:
     """``(key, margin, probability)`` for every row of ``docs``.
@@ -116,4 +124,4 @@ def linear_scores(features: DataFrame, docs: DataFrame, key_col: str, coefficien
     margin = F.coalesce(F.col("dot"), F.lit(0.0)) + F.lit(float(bias))
     return docs.select(key_col).join(dots, on=key_col, how="left").select(
         F.col(key_col), margin.alias("margin"),
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability"))
+        sigmoid(margin).alias("probability"))

@@ -8,21 +8,29 @@ array), then a single ``groupBy(term)`` whose map-side partial aggregation
 absorbs the skew of very frequent terms. The kept vocabulary is at most
 ``max_features`` rows, which is what makes broadcasting it safe.
 
-Transform: explode, broadcast-join the vocabulary, count per (document, term)
-and L2-normalise per document. The exploded rows are hash-partitioned by
-document once, and both the count and the norm window reuse that layout.
+Transform: each document's terms are looked up, counted and L2-normalised inside
+its own row, so nothing is shuffled. The vocabulary goes to the tasks as a prefix
+tree in sorted arrays. Vocabularies above ``IN_ROW_TERMS`` rows, which only an
+unlimited fit can give, are joined to the exploded terms instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiwatch.functions.text import with_terms
+from lexiwatch.functions.text import with_terms, word_tokens
 
-# Vocabularies up to this many rows are broadcast to every task.
+# Vocabularies up to this many rows (some 10 MB) are sent to every task whole.
+IN_ROW_TERMS = 200_000
+# Those up to this many rows are broadcast to a join.
 BROADCAST_VOCAB_ROWS = 2_000_000
 
+VECTOR = "array<struct<term_id:int,weight:double>>"
+
 
 class EmptyVocabularyError(ValueError):
     pass
@@ -106,12 +114,88 @@ def require_vocabulary(vocab: DataFrame) -> int:
     return size
 
 
+class TermTree:
+    """A vocabulary as a prefix tree of words, followed for all tokens of a batch at once."""
+
+    def __init__(self, terms: list[tuple[str, int, float]]):
+        paths = [(term.split(" "), term_id) for term, term_id, _ in terms]
+        self.words = pa.array(sorted({w for path, _ in paths for w in path}), pa.string())
+        number = {w: i for i, w in enumerate(self.words.to_pylist())}
+        self.depth = max((len(path) for path, _ in paths), default=0)
+        children: dict[tuple[int, int], int] = {}
+        ends = {}
+        for path, term_id in paths:
+            node = 0
+            for w in path:
+                node = children.setdefault((node, number[w]), len(children) + 1)
+            ends[node] = term_id
+        keys = np.array([node * len(number) + w for node, w in children], np.int64)
+        order = np.argsort(keys)
+        self.keys, self.nodes = keys[order], np.array(list(children.values()), np.int64)[order]
+        self.term = np.full(len(children) + 1, -1, np.int64)
+        self.term[list(ends)] = list(ends.values())
+        self.idf = np.zeros(max((term_id for _, term_id, _ in terms), default=-1) + 1)
+        for _, term_id, idf in terms:
+            self.idf[term_id] = idf
+
+    def found(self, tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, term id) of every place where a term of the vocabulary stands."""
+        lengths = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(tokens)), lengths)
+        word = pc.fill_null(pc.index_in(tokens.flatten(), value_set=self.words), -1).to_numpy(zero_copy_only=False)
+        at, node = np.arange(len(row)), np.zeros(len(row), np.int64)
+        rows, terms = [row[:0]], [self.term[:0]]
+        for ahead in range(self.depth):
+            inside = at + ahead < len(row)
+            at, node = at[inside], node[inside]
+            follows = (row[at + ahead] == row[at]) & (word[at + ahead] >= 0)
+            at, node = at[follows], node[follows]
+            key = node * len(self.words) + word[at + ahead]
+            slot = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            known = self.keys[slot] == key
+            at, node = at[known], self.nodes[slot[known]]
+            ends = self.term[node] >= 0
+            rows.append(row[at[ends]])
+            terms.append(self.term[node[ends]])
+        return np.concatenate(rows), np.concatenate(terms)
+
+    def weigh(self, tokens: pa.ListArray) -> pa.ListArray:
+        """Normalised TF-IDF weights of each row, by term id."""
+        row, term = self.found(tokens)
+        width = max(len(self.idf), 1)
+        place, tf = np.unique(row * width + term, return_counts=True)
+        row, term = place // width, place % width
+        raw = tf * self.idf[term]
+        # bincount adds in term order: equal texts get equal weights to the last bit
+        norm = np.sqrt(np.bincount(row, raw * raw, len(tokens)))
+        entries = pa.StructArray.from_arrays([pa.array(term, pa.int32()), pa.array(raw / norm[row])], ["term_id", "weight"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(tokens) + 1)), pa.int32()), entries)
+
+
+def row_weights(tokens: Column, vocab: DataFrame) -> Column:
+    """Weights of a token array's terms as ``VECTOR``; null or unknown tokens give an empty one."""
+    tree = TermTree([tuple(r) for r in vocab.select("term", "term_id", "idf").collect()])
+    return F.arrow_udf(lambda batch: tree.weigh(batch), VECTOR)(tokens)
+
+
+def vectors(docs: DataFrame, vocab: DataFrame, vocab_rows: int, text_col: str = "clean_text") -> DataFrame:
+    """``docs`` with a column ``vector`` of TF-IDF weights in place of the text, one row for each row.
+
+    ``vocab_rows`` may be at most ``IN_ROW_TERMS``.
+    """
+    if vocab_rows > IN_ROW_TERMS:
+        raise ValueError(f"a vocabulary of {vocab_rows} terms is too large to be sent to every task")
+    return docs.withColumn("vector", row_weights(word_tokens(F.col(text_col)), vocab)).drop(text_col)
+
+
 def transform(docs: DataFrame, vocab: DataFrame, key_col: str, text_col: str = "clean_text",
               ngram_range: tuple[int, int] = (1, 2), vocab_rows: int | None = None) -> DataFrame:
     """Normalised TF-IDF weights ``(key, term_id, weight)`` of every document.
 
     Unknown terms are dropped; documents with null text or no known term have no rows.
     """
+    if vocab_rows is not None and vocab_rows <= IN_ROW_TERMS:
+        return vectors(docs.select(key_col, text_col), vocab, vocab_rows, text_col).select(key_col, F.inline("vector"))
     terms = with_terms(docs.where(F.col(text_col).isNotNull()).select(key_col, text_col),
                        text_col, "__terms", ngram_range).select(
         F.col(key_col), F.explode("__terms").alias("term"))

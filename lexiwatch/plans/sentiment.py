@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lexiwatch.functions.text import CleaningConfig, clean_text
@@ -83,16 +83,22 @@ class SentimentJob:
         return tfidf.require_vocabulary(self.vocabulary)
 
     @cached_property
-    def features(self) -> DataFrame:
-        """``(review_id, split, term_id, weight)`` for every review, written per split."""
-        path = f"{self.work}/features"
-        feats = tfidf.transform(self.prepared, self.vocabulary, "review_id", "clean_text",
-                                self.ngram_range, vocab_rows=self.n_features)
-        splits = self.prepared.select("review_id", "split")
-        feats.join(splits, "review_id").select("review_id", "split", "term_id", "weight") \
+    def vectors(self) -> DataFrame:
+        """``(review_id, split, label, vector)`` for every review with a text, written per split."""
+        path = f"{self.work}/vectors"
+        tfidf.vectors(self.prepared.where(F.col("clean_text").isNotNull()), self.vocabulary, self.n_features) \
             .write.partitionBy("split").parquet(path)
         return self.spark.read.parquet(path)
 
+    @property
+    def features(self) -> DataFrame:
+        """``(review_id, split, term_id, weight)`` for every term of every review."""
+        return self.vectors.select("review_id", "split", F.inline("vector"))
+
+    def labelled_vectors(self, split: str) -> DataFrame:
+        """The vectors of ``labelled`` rows."""
+        return self.vectors.where((F.col("split") == split) & F.col("label").isin(0, 1))
+
     def labelled(self, split: str) -> DataFrame:
         """Rows that take part in training or evaluation: label 0 or 1 and non-null text."""
         return self.prepared.where((F.col("split") == split) & F.col("label").isin(0, 1)
@@ -100,27 +106,19 @@ class SentimentJob:
 
     @cached_property
     def model(self) -> logistic.LinearModel:
-        train = self.labelled("train")
-        feats = self.features.where(F.col("split") == "train").join(
-            train.select("review_id"), "review_id", "left_semi")
-        return logistic.fit_logistic(self.spark, feats, train.select("review_id", "label"),
-                                     "review_id", "label", self.n_features, C=self.C)
+        return logistic.fit_vectors(self.spark, self.labelled_vectors("train"), self.n_features, C=self.C)
 
-    def score_features(self, features: DataFrame, docs: DataFrame, key_col: str) -> DataFrame:
+    def margin(self, vector: Column) -> Column:
         m = self.model
-        return logistic.linear_scores(features, docs, key_col, m.coefficients, m.bias,
-                                      coef_rows=self.n_features)
+        return logistic.row_margins(vector, m.coefficients, m.bias, self.n_features)
 
     @cached_property
     def test_predictions(self) -> DataFrame:
         """Test rows with probability and the evaluation rule (class 1 when p > threshold)."""
-        test = self.labelled("test")
-        feats = self.features.where(F.col("split") == "test")
-        scores = self.score_features(feats, test.select("review_id"), "review_id")
         path = f"{self.work}/test_predictions"
-        test.select("review_id", "label").join(scores, "review_id").withColumn(
-            "prediction", (F.col("probability") > F.lit(self.threshold)).cast("int")) \
-            .write.parquet(path)
+        scored = self.labelled_vectors("test").select("review_id", "label", self.margin(F.col("vector")).alias("margin"))
+        scored.withColumn("probability", logistic.sigmoid(F.col("margin"))).withColumn(
+            "prediction", (F.col("probability") > F.lit(self.threshold)).cast("int")).write.parquet(path)
         return self.spark.read.parquet(path)
 
     @cached_property
@@ -135,8 +133,10 @@ class SentimentJob:
 
     def score_texts(self, docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
         """Score raw texts: clean, weight with the fitted vocabulary, sigmoid(w.x + b)."""
-        feats = self.text_features(docs, key_col, text_col)
-        return self.score_features(feats, docs.select(key_col), key_col)
+        m = self.model
+        return score_with_stored_model(
+            model_store.StoredLinearModel(self.vocabulary, m.coefficients, m.bias, self.threshold, self.cleaning,
+                                          self.ngram_range, self.n_features, version=0), docs, key_col, text_col)
 
     def coefficient_table(self) -> DataFrame:
         m = self.model
@@ -156,12 +156,14 @@ class SentimentJob:
 
 def score_with_stored_model(stored: model_store.StoredLinearModel, docs: DataFrame, key_col: str,
                             text_col: str) -> DataFrame:
-    """Score raw texts with a model read back from its tables."""
+    """``(key, margin, probability)`` of raw texts, by a model read back from its tables.
+
+    Texts are cleaned, weighted and scored inside their rows; a null one scores the bias alone.
+    """
     cleaned = docs.select(key_col, clean_text(F.col(text_col), stored.cleaning).alias("clean_text"))
-    feats = tfidf.transform(cleaned, stored.vocabulary, key_col, "clean_text", stored.ngram_range,
-                            vocab_rows=stored.n_features)
-    return logistic.linear_scores(feats, cleaned, key_col, stored.coefficients, stored.bias,
-                                  coef_rows=stored.n_features)
+    vectors = tfidf.vectors(cleaned, stored.vocabulary, stored.n_features)
+    margin = logistic.row_margins(F.col("vector"), stored.coefficients, stored.bias, stored.n_features)
+    return vectors.select(key_col, margin.alias("margin")).withColumn("probability", logistic.sigmoid(F.col("margin")))
 
 
 _TRAINED: dict = {}
