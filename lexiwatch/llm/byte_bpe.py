@@ -167,12 +167,27 @@ def decode(ids: Column, ranks: bytes) -> Column:
     return text(ids)
 
 
+def round_trip(text: Column, ranks: bytes) -> Column:
+    """``ids`` of each text and ``decoded``, the bytes that these ids stand for.
+
+    One function for both: Spark would run the encoder again to feed a separate decoder.
+    """
+    @F.arrow_udf("ids binary, decoded binary")
+    def tokens(texts: pa.Array) -> pa.Array:
+        vocabulary = _vocabulary(ranks)
+        ids = [i for block in _blocks(texts) for i in vocabulary.encode(block)]
+        return pa.StructArray.from_arrays(
+            [pa.array(ids, pa.binary()), pa.array(map(vocabulary.decode, ids), pa.binary())], ["ids", "decoded"])
+
+    return tokens(text)
+
+
 def encoded_documents(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids, decoded) for every row of ``docs`` (doc_id, text)."""
     ranks = read_ranks(rank_path)
-    packed = docs.select("doc_id", encode(text_or_empty(), ranks).alias("ids"))
-    return packed.select("doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), "ids",
-                         decode(F.col("ids"), ranks).alias("decoded"))
+    tokens = docs.select("doc_id", round_trip(text_or_empty(), ranks).alias("tokens"))
+    return tokens.select("doc_id", (F.length("tokens.ids") / 4).cast("bigint").alias("n_tokens"), "tokens.ids",
+                         "tokens.decoded")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
