@@ -178,18 +178,74 @@ def windowed_averages(events: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame
     return _metric_rows(events, specs).groupBy("metric", "service", "window_end").agg(F.avg("x").alias("value"))
 
 
-def http_status_counts(lines: DataFrame, seconds: int = MINUTE) -> DataFrame:
-    """/predict calls per app and minute: ok for 2xx, error otherwise (no match included)."""
+def predict_calls() -> tuple[Column, Column, Column]:
+    """Whether a line logs a /predict call, its app, and its outcome: ok for 2xx, error otherwise (no match included)."""
     c, line = F.col("container"), F.col("line")
-    sel = lines.where((c.contains("spam-api") | c.contains("sentiment-api")) & line.contains("/predict"))
-    app = F.when(c.contains("spam-api"), "spam-api").otherwise("sentiment-api")
     klass = F.regexp_extract(line, r'HTTP/1\.1" ([245])\d\d', 1)
-    status_type = F.when(klass == "2", "ok").otherwise("error")
-    return sel.groupBy(app.alias("app"), status_type.alias("status_type"),
-                       window_end(F.col("ts"), seconds).alias("window_end")).agg(
+    return ((c.contains("spam-api") | c.contains("sentiment-api")) & line.contains("/predict"),
+            F.when(c.contains("spam-api"), "spam-api").otherwise("sentiment-api"),
+            F.when(klass == "2", "ok").otherwise("error"))
+
+
+def http_status_counts(lines: DataFrame, seconds: int = MINUTE) -> DataFrame:
+    """/predict calls per app, outcome and minute."""
+    called, app, status_type = predict_calls()
+    return lines.where(called).groupBy(app.alias("app"), status_type.alias("status_type"),
+                                       window_end(F.col("ts"), seconds).alias("window_end")).agg(
         F.count(F.lit(1)).cast("bigint").alias("calls"))
 
 
+# Dashboard panels: trailing range in minutes, and what is shown of the lines in it.
+PANELS = {
+    "predictions_per_hour": (60, "count"), "low_confidence_alerts": (60, "count"),
+    "predictions_per_second": (5, "rate"), "drift_per_second": (5, "rate"), "no_drift_per_second": (5, "rate"),
+    "probability": (5, "mean"), "avg_confidence": (5, "mean"),
+    "http_ok": (1, "count"), "http_error": (1, "count"),
+}
+
+
+def panel_rows(events: DataFrame) -> DataFrame:
+    """``(panel, series, minute, x)`` for every panel in which a line counts; ``minute`` is the first whole one from its time."""
+    ev, status, svc, one = F.col("event"), F.col("status"), F.col("service"), F.lit(1)
+    api = container_service(F.col("container"))
+    called, app, outcome = predict_calls()
+    counted = {
+        "predictions_per_hour": (prediction_lines(events), api, one),
+        "low_confidence_alerts": ((ev == "monitoring_alert") & F.col("line").contains("Low confidence"), svc, one),
+        "predictions_per_second": (prediction_lines(events), api, one),
+        "drift_per_second": ((ev == "drift_report") & (status == "drift_detected"), svc, one),
+        "no_drift_per_second": ((ev == "drift_report") & (status == "no_drift"), svc, one),
+        "probability": ((ev == "prediction") & F.col("probability").isNotNull(), svc, F.col("probability")),
+        "avg_confidence": ((ev == "prediction_stats") & F.col("avg_confidence").isNotNull(), svc, F.col("avg_confidence")),
+        "http_ok": (called & (outcome == "ok"), app, one),
+        "http_error": (called & (outcome == "error"), app, one),
+    }
+    specs = [(panel, cond, series, MINUTE, x) for panel, (cond, series, x) in counted.items()]
+    return _metric_rows(events, specs).toDF("panel", "series", "minute", "x")
+
+
+def panel_sums(rows: DataFrame) -> DataFrame:
+    """``(panel, series, eval_time, n, total)``: the lines in the trailing range of every whole minute that has any.
+
+    Lines are summed by minute first; a minute then adds to as many evaluation times as its panel's range has minutes.
+    """
+    ranges = F.create_map(*[F.lit(v) for panel, (minutes, _) in PANELS.items() for v in (panel, minutes)])
+    by_minute = rows.groupBy("panel", "series", "minute").agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("total"))
+    later = F.explode(F.sequence(F.lit(0), ranges[F.col("panel")] - 1))
+    return by_minute.select("panel", "series", "minute", "n", "total", later.alias("later")).groupBy(
+        "panel", "series", F.timestamp_micros(F.unix_micros("minute") + F.col("later").cast("bigint") * F.lit(60_000_000)).alias("eval_time")).agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+
+def panel_value(n: Column, total: Column) -> Column:
+    """What a panel shows for ``n`` lines whose numbers add up to ``total``."""
+    shown = {"count": n.cast("double"), "rate": n / F.lit(300.0), "mean": total / n}
+    value = F.lit(None).cast("double")
+    for kind, v in shown.items():
+        value = F.when(F.col("panel").isin(*[p for p, (_, k) in PANELS.items() if k == kind]), v).otherwise(value)
+    return value
+
+
 # Model updaters and the models they keep current.
 UPDATERS = {"sentiment": "deployment-sentiment-model-updater-1",
             "spam": "deployment-spam-model-updater-1"}
