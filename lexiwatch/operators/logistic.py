@@ -91,7 +91,7 @@ def fit_logistic(spark: SparkSession, features: DataFrame, labels: DataFrame, ke
 def row_margins(vector: Column, coefficients: DataFrame, bias: float, n_features: int) -> Column:
     """``w.x + b`` of each row's ``VECTOR``, computed inside the row.
 
-    The coefficients go to every task: ``n_features`` is bounded as the vocabulary of such vectors is.
+    The coefficients go to every task as one array, as they do in each iteration of the fit.
     """
     w = np.zeros(n_features)
     for r in coefficients.select("term_id", "coef").collect():

@@ -178,14 +178,19 @@ def row_weights(tokens: Column, vocab: DataFrame) -> Column:
     return F.arrow_udf(lambda batch: tree.weigh(batch), VECTOR)(tokens)
 
 
-def vectors(docs: DataFrame, vocab: DataFrame, vocab_rows: int, text_col: str = "clean_text") -> DataFrame:
+def vectors(docs: DataFrame, vocab: DataFrame, key_col: str, vocab_rows: int, text_col: str = "clean_text",
+            ngram_range: tuple[int, int] = (1, 2)) -> DataFrame:
     """``docs`` with a column ``vector`` of TF-IDF weights in place of the text, one row for each row.
 
-    ``vocab_rows`` may be at most ``IN_ROW_TERMS``.
+    A null text or one without known terms has an empty vector. ``key_col`` must tell rows apart where the
+    vocabulary is too large to be sent to every task: weights are then joined to their rows.
     """
-    if vocab_rows > IN_ROW_TERMS:
-        raise ValueError(f"a vocabulary of {vocab_rows} terms is too large to be sent to every task")
-    return docs.withColumn("vector", row_weights(word_tokens(F.col(text_col)), vocab)).drop(text_col)
+    if vocab_rows <= IN_ROW_TERMS:
+        return docs.withColumn("vector", row_weights(word_tokens(F.col(text_col)), vocab)).drop(text_col)
+    entries = transform(docs, vocab, key_col, text_col, ngram_range, vocab_rows).groupBy(key_col).agg(
+        F.array_sort(F.collect_list(F.struct("term_id", "weight"))).cast(VECTOR).alias("vector"))
+    return docs.drop(text_col).join(entries, key_col, "left").withColumn(
+        "vector", F.coalesce("vector", F.array().cast(VECTOR)))
 
 
 def transform(docs: DataFrame, vocab: DataFrame, key_col: str, text_col: str = "clean_text",
@@ -195,7 +200,7 @@ def transform(docs: DataFrame, vocab: DataFrame, key_col: str, text_col: str = "
     Unknown terms are dropped; documents with null text or no known term have no rows.
     """
     if vocab_rows is not None and vocab_rows <= IN_ROW_TERMS:
-        return vectors(docs.select(key_col, text_col), vocab, vocab_rows, text_col).select(key_col, F.inline("vector"))
+        return vectors(docs.select(key_col, text_col), vocab, key_col, vocab_rows, text_col).select(key_col, F.inline("vector"))
     terms = with_terms(docs.where(F.col(text_col).isNotNull()).select(key_col, text_col),
                        text_col, "__terms", ngram_range).select(
         F.col(key_col), F.explode("__terms").alias("term"))

@@ -86,8 +86,8 @@ class SentimentJob:
     def vectors(self) -> DataFrame:
         """``(review_id, split, label, vector)`` for every review with a text, written per split."""
         path = f"{self.work}/vectors"
-        tfidf.vectors(self.prepared.where(F.col("clean_text").isNotNull()), self.vocabulary, self.n_features) \
-            .write.partitionBy("split").parquet(path)
+        tfidf.vectors(self.prepared.where(F.col("clean_text").isNotNull()), self.vocabulary, "review_id",
+                      self.n_features, ngram_range=self.ngram_range).write.partitionBy("split").parquet(path)
         return self.spark.read.parquet(path)
 
     @property
@@ -161,7 +161,7 @@ def score_with_stored_model(stored: model_store.StoredLinearModel, docs: DataFra
     Texts are cleaned, weighted and scored inside their rows; a null one scores the bias alone.
     """
     cleaned = docs.select(key_col, clean_text(F.col(text_col), stored.cleaning).alias("clean_text"))
-    vectors = tfidf.vectors(cleaned, stored.vocabulary, stored.n_features)
+    vectors = tfidf.vectors(cleaned, stored.vocabulary, key_col, stored.n_features, ngram_range=stored.ngram_range)
     margin = logistic.row_margins(F.col("vector"), stored.coefficients, stored.bias, stored.n_features)
     return vectors.select(key_col, margin.alias("margin")).withColumn("probability", logistic.sigmoid(F.col("margin")))
 

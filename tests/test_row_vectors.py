@@ -33,7 +33,7 @@ def test_scores_need_no_shuffle(spark):
     docs = _docs(spark)
     vocab = tfidf.fit_vocabulary(docs, ngram_range=(1, 1), min_df=2, max_df=1.0).cache()
     coefficients = vocab.select("term_id", (F.col("term_id") + 0.5).alias("coef"))
-    rows = tfidf.vectors(docs, vocab, vocab.count()).select(
+    rows = tfidf.vectors(docs, vocab, "id", vocab.count()).select(
         "id", logistic.row_margins(F.col("vector"), coefficients, -1.0, vocab.count()).alias("margin"))
     found = {r.id: r.margin for r in rows.collect()}
     ids = {r.term: r.term_id for r in vocab.collect()}
@@ -42,5 +42,14 @@ def test_scores_need_no_shuffle(spark):
     film, good = 3 * idf["film"], 2 * idf["good"]
     expected = (film * (ids["film"] + 0.5) + good * (ids["good"] + 0.5)) / math.hypot(film, good) - 1
     assert abs(found[7] - expected) < 1e-12
-    plan = tfidf.vectors(spark.range(5).select("id", F.lit("good film").alias("clean_text")), vocab, vocab.count())
+    plan = tfidf.vectors(spark.range(5).select("id", F.lit("good film").alias("clean_text")), vocab, "id", vocab.count())
     assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_vocabularies_give_the_same_vectors(spark, monkeypatch):
+    docs = _docs(spark)
+    vocab = tfidf.fit_vocabulary(docs, min_df=1, max_df=1.0).cache()
+    rows = lambda: sorted((r.id, r.vector) for r in tfidf.vectors(docs, vocab, "id", vocab.count()).collect())
+    inside = rows()
+    monkeypatch.setattr(tfidf, "IN_ROW_TERMS", 0)
+    assert rows() == inside and len(inside) == len(TEXTS)
