@@ -131,6 +131,11 @@ class SentimentJob:
         return tfidf.transform(cleaned, self.vocabulary, key_col, "clean_text", self.ngram_range,
                                vocab_rows=self.n_features)
 
+    def text_vectors(self, docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
+        """``docs`` with the TF-IDF weights of its raw texts in ``vector`` in place of the text."""
+        cleaned = docs.withColumn(text_col, clean_text(F.col(text_col), self.cleaning))
+        return tfidf.vectors(cleaned, self.vocabulary, key_col, self.n_features, text_col, self.ngram_range)
+
     def score_texts(self, docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
         """Score raw texts: clean, weight with the fitted vocabulary, sigmoid(w.x + b)."""
         m = self.model

@@ -37,10 +37,11 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(stream_source_path(spark, path))
 
 
-def batch_writer(out_dir: str, fn: Callable[[DataFrame, int], dict]):
+def batch_writer(out_dir: str, fn: Callable[[DataFrame, int], dict], partitions: dict[str, str] | None = None):
     """``foreachBatch`` function writing each named output of ``fn`` per batch, idempotently.
 
     An output is a DataFrame, or a function that derives it from the first output as written.
+    ``partitions`` names the column by which an output is split into folders.
 
     The batch is computed once and read to its end even if all outputs exist already, since
     its state is only saved when every partition has been read.
@@ -51,13 +52,15 @@ def batch_writer(out_dir: str, fn: Callable[[DataFrame, int], dict]):
         df.persist()
         df.count()
         outputs = fn(df, batch_id)
-        first = f"{out_dir}/{next(iter(outputs))}/batch_id={batch_id}"
+        name, out = next(iter(outputs.items()))
+        first = spark.read.schema(out.schema)  # without rows, an output split into folders has no file to tell its schema
+        first_path = f"{out_dir}/{name}/batch_id={batch_id}"
         for name, out in outputs.items():
             target = f"{out_dir}/{name}/batch_id={batch_id}"
             if not path_exists(spark, f"{target}/_SUCCESS"):
                 if callable(out):
-                    out = out(spark.read.parquet(first))
-                out.write.mode("overwrite").parquet(target)
+                    out = out(first.parquet(first_path))
+                out.write.mode("overwrite").parquet(target, partitionBy=(partitions or {}).get(name))
         df.unpersist()
 
     return write

@@ -9,8 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import rows_equal
+from lexiwatch.operators import drift as D
 from lexiwatch.operators import monitor as M
 from lexiwatch.operators.logs import parse_events, read_container_logs, windowed_event_counts
+from lexiwatch.plans.drift import input_baseline
+from lexiwatch.plans.sentiment import sentiment_stages
 from lexiwatch.sources.tables import read_table
 from lexiwatch.streaming import drift as SD
 from lexiwatch.streaming import logs as SL
@@ -115,9 +118,13 @@ def test_a_single_file_is_read_by_its_address(spark, sf0001):
 
 
 def test_drift_reports_do_not_depend_on_arrival(spark, sf0001):
-    # Requests made up for the test: more than a full window within hours, an hour without any, and retries.
+    # Requests made up for the test: more than a full window within hours, an hour without any, texts without
+    # known terms, a second service with few requests, and retries.
+    job = sentiment_stages(spark, sf0001)
+    words = sorted(r.term for r in job.vocabulary.where("term not like '% %'").collect())[::7]
     times = [(i * 7919 % 1500) * 12 + 7200 * (i * 7919 % 1500 > 900) for i in range(1500)]
-    rows = [(i, "sentiment-api-01", t, f'{{"text": "film {i % 7}"}}') for i, t in enumerate(times)]
+    texts = [" ".join(words[(i * k + t // 3600) % len(words)] for k in range(i % 6)) for i, t in enumerate(times)]
+    rows = [(i, f"sentiment-api-0{1 + (i % 30 == 0)}", t, json.dumps({"text": text})) for i, (t, text) in enumerate(zip(times, texts))]
     requests = spark.createDataFrame(rows, "request_id bigint, service string, at int, body string").withColumn(
         "received_at", F.timestamp_seconds("at")).drop("at")
     whole, cut, work = (tempfile.mkdtemp(prefix="run-") for _ in range(3))
@@ -126,19 +133,44 @@ def test_drift_reports_do_not_depend_on_arrival(spark, sf0001):
     for part, hours in enumerate([(4, 6), (0, 5), (2, 3), (1, 6)]):  # later files hold earlier hours
         requests.where(hour.isin(*hours) & ((hour != 6) | (F.col("request_id") % 2 == part % 2) | (part == 3))) \
             .coalesce(1).write.parquet(f"{cut}/part={part}")
-    at_once = {(r.service, r.check_time): r for r in SD.stream_drift_monitor(spark, sf0001, source=whole).collect()}
+
+    # each hour's newest 500 requests listed one by one, and tested feature by feature
+    sets = []
+    for service, hour_end in sorted({(s, t // 3600 * 3600 + 3600) for _, s, t, _ in rows}):
+        newest = sorted((t, i) for i, s, t, _ in rows if s == service and t < hour_end)[-500:]
+        sets += [(service, hour_end, i, texts[i]) for _, i in newest]
+    listed = spark.createDataFrame(sets, "service string, end int, request_id bigint, text string").withColumn(
+        "check_time", F.timestamp_seconds("end"))
+    base, groups = input_baseline(job), listed.groupBy(*SD.KEYS).agg(F.count("*").alias("m"))
+    found = job.text_features(listed.select("request_id", "text").distinct(), "request_id", "text").join(
+        listed.select(*SD.KEYS, "request_id"), "request_id")
+    tests = D.ks_features(groups, SD.KEYS, base.terms, D.value_counts(found, SD.KEYS), base.n, base.n_features)
+    columns = ["service", "check_time", "status", "p_value", "drift_score", "drifted_features", "sample_size"]
+    want = D.drift_report(tests, groups, SD.KEYS, base.n_features).select(*columns).collect()
+    assert {r.status for r in want} == {"insufficient_data", "drift_detected"} and max(r.sample_size for r in want) == 500
+
+    rows_equal(SD.stream_drift_monitor(spark, sf0001, source=whole).collect(), want, columns)
     late = SD.stream_drift_monitor(spark, sf0001, max_files_per_trigger=1, source=cut, work_dir=work)
-    assert late.count() == len(at_once) == len({t // 3600 for t in times})
-    for r in late.collect():
-        want = at_once[r.service, r.check_time]
-        assert (r.status, r.drifted_features, r.sample_size) == (want.status, want.drifted_features, want.sample_size)
-        assert abs(r.p_value - want.p_value) < 1e-9 and abs(r.drift_score - want.drift_score) < 1e-9
-    settled = {}
-    for r in spark.read.parquet(f"{work}/out/sets").select("*", F.unix_seconds("check_time").alias("end")).collect():
-        settled.setdefault(r.end, {}).setdefault(r.batch_id, set()).add(r.request_id)
-    for end, versions in settled.items():
-        newest = sorted((t, i) for i, t in enumerate(times) if t < end)[-500:]
-        assert versions[max(versions)] == {i for _, i in newest}
+    rows_equal(late.collect(), want, columns)
+    kept = spark.read.parquet(f"{work}/out/requests")
+    assert kept.count() == kept.select("request_id").distinct().count()
+
+
+def test_drift_monitor_reads_only_the_days_that_a_batch_can_change(spark):
+    hour = lambda day: day * 86400
+    # 40 days with 200 requests of a service each; the last batch adds one to day 20
+    index = spark.createDataFrame([("a", hour(d), 200, 0) for d in range(1, 41)] + [("a", hour(20), 1, 1), ("b", hour(1), 900, 0)],
+                                  "service string, at int, rows int, batch_id int").withColumn("check_time", F.timestamp_seconds("at"))
+    got = SD.hours_to_read(index, 1).select("service", F.expr("unix_seconds(check_time) div 86400").alias("day"), "last", "changed")
+    # day 22 still looks back at day 20, day 23 does not; day 20 looks back at day 18
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("a", 18, 3600, False), ("a", 19, 3800, False), ("a", 20, 4001, True), ("a", 21, 4201, True), ("a", 22, 4401, True)]
+
+
+def test_drift_monitor_without_requests(spark, sf0001):
+    source = tempfile.mkdtemp(prefix="run-")
+    read_table(spark, sf0001, "requests").limit(0).coalesce(1).write.parquet(f"{source}/part=0")
+    assert SD.stream_drift_monitor(spark, sf0001, source=source).count() == 0
 
 
 def test_reset_counts_alike_in_any_order_of_arrival(spark, sf0001):
