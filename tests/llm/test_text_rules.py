@@ -133,3 +133,11 @@ def test_checked_personal_data_matches_plain_search(spark):
         want = [(k, m.start(), m.end()) for k, p in {"email": EMAIL, **OTHERS}.items() for m in re.finditer(p, text) if valid(k, m[0])]
         assert [tuple(s) for s in r.spans if s.kind in personal_data.CHECKED and valid(s.kind, text[s.start:s.end])] == want, repr(text)
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_every_example_of_personal_data_counts(spark):
+    # made-up matches, more than fit in a small sample
+    spans = spark.range(30_000).select(F.col("id").cast("string").alias("value"), F.lit("").alias("before"), F.lit("").alias("after"),
+                                       (F.col("id") % 3 == 0).alias("valid"), (F.col("id") % 5).cast("double").alias("f"))
+    rows = personal_data.weighted_examples(spans, ["f"]).collect()
+    assert sum(r.weight for r in rows) == 30_000 and sum(r.weight for r in rows if r.label) == 10_000 and len(rows) == 20
