@@ -28,10 +28,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from lexiwatch.operators import monitor as M
 from lexiwatch.operators.logs import read_container_logs
 from lexiwatch.plans.serving import stats_events
-from lexiwatch.session import list_dirs, new_work_dir
+from lexiwatch.session import list_dirs, new_work_dir, path_exists
+from lexiwatch.sources.tables import table_path
 from lexiwatch.streaming.common import batch_writer, latest_per_key, read_batches, run_until_caught_up, table_stream
 
-#: Sequence numbers in one range of the index.
+#: Predictions in one range of the index, on average, and its least width in sequence numbers.
 RANGE_WIDTH = 8192
 INDEX_SCHEMA = ("service string, part bigint, rows bigint, recent_seq array<bigint>, recent_probability array<double>, "
                 "low_seq array<bigint>, low_place array<bigint>, low_value array<double>")
@@ -111,8 +112,18 @@ def monitor_batch(out_dir: str):
     return outputs
 
 
-def start_monitor(predictions: DataFrame, out_dir: str, checkpoint: str) -> None:
-    ranges = M.scored(predictions).select("service", F.floor(F.col("seq") / RANGE_WIDTH).alias("part"), "seq", "probability")
+def range_width(predictions: DataFrame, path: str) -> int:
+    """Width of the ranges in sequence numbers, which may lie far apart; kept under ``path`` for later runs."""
+    spark = predictions.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        span = (F.max("seq") - F.min("seq") + 1).cast("decimal(20,0)")
+        width = F.ceil(span * RANGE_WIDTH / F.count(F.lit(1))).cast("bigint")
+        predictions.agg(F.greatest(F.coalesce(width, F.lit(0)), F.lit(RANGE_WIDTH)).alias("width")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()["width"]
+
+
+def start_monitor(predictions: DataFrame, width: int, out_dir: str, checkpoint: str) -> None:
+    ranges = M.scored(predictions).select("service", F.expr(f"seq div {width}").alias("part"), "seq", "probability")
     index = ranges.groupBy("service", "part").applyInPandasWithState(
         range_index(), INDEX_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     run_until_caught_up(index.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir, monitor_batch(out_dir))),
@@ -136,7 +147,8 @@ def stream_prediction_monitor(spark: SparkSession, data_dir: str, max_files_per_
     """
     work = work_dir or new_work_dir(spark, "stream_monitor")
     stream = table_stream(spark, data_dir, "predictions", max_files_per_trigger, path=source)
-    start_monitor(stream, f"{work}/out", f"{work}/checkpoint")
+    width = range_width(spark.read.parquet(source or table_path(data_dir, "predictions")), f"{work}/range_width")
+    start_monitor(stream, width, f"{work}/out", f"{work}/checkpoint")
     return latest_per_key(read_batches(spark, f"{work}/out", "stats"), ["service"]).select(*STATS_COLUMNS)
 
 

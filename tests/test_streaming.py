@@ -200,3 +200,9 @@ def test_reset_counts_alike_in_any_order_of_arrival(spark, sf0001):
             assert r.positive_predictions == sum(x >= 0.5 for x in left) and r.last_reset is not None
             assert abs(r.avg_confidence - conf.mean()) < 1e-9 and abs(r.confidence_std - conf.std()) < 1e-9
         assert {r.service for r in spark.read.parquet(f"{work}/settled/alerts").collect()} <= {"sentiment-api-01", "spam-api-01"}
+
+
+def test_ranges_hold_many_predictions_however_far_apart(spark):
+    preds = spark.range(20_000).select((F.col("id") * 10**12).alias("seq"))
+    width = SM.range_width(preds, f"{tempfile.mkdtemp(prefix='run-')}/width")
+    assert preds.select(F.expr(f"seq div {width}")).distinct().count() <= 4
