@@ -46,13 +46,16 @@ def rejects(results: DataFrame) -> DataFrame:
 def score_batch(score: Callable[[DataFrame], DataFrame], out_dir: str):
     """Per micro-batch: validate bodies, score valid texts, emit events and rejects.
 
-    ``score`` takes the valid requests and returns request_id and the columns to add.
+    ``score`` takes the parsed requests and returns them with columns added, which are null for rejected
+    ones. It may read them several times, so they are written first.
     """
 
     def fn(batch: DataFrame, batch_id: int) -> dict:
-        parsed = R.parse_requests(unanswered(batch, batch_id, out_dir), keep=("received_at",))
-        results = parsed.drop("text").join(score(parsed.where("valid")), "request_id", "left")
-        return {"results": results, "events": events, "rejected": rejects}
+        def answered() -> DataFrame:
+            return batch.sparkSession.read.parquet(f"{out_dir}/results/batch_id={batch_id}")
+
+        return {"parsed": R.parse_requests(unanswered(batch, batch_id, out_dir), keep=("received_at",)), "results": score,
+                "events": lambda _: events(answered()), "rejected": lambda _: rejects(answered())}
 
     return fn
 
@@ -79,12 +82,14 @@ def stream_score_requests(spark: SparkSession, data_dir: str, max_files_per_trig
     version = job.save_model(model_path)
     stored = model_store.load_linear_model(spark, model_path)
 
-    def score(valid: DataFrame) -> DataFrame:
+    def score(parsed: DataFrame) -> DataFrame:
+        columns = ("service", "valid", "reason", "received_at")
         label = (F.col("probability") >= F.lit(stored.threshold)).cast("int")
-        return score_with_stored_model(stored, valid, "request_id", "text").select(
-            "request_id", "probability", label.alias("label"),
-            F.when(label == 1, "positive").otherwise("negative").alias("sentiment"),
-            F.lit(f"{model_path}#{version}").alias("model_version"))
+        added = {"probability": F.col("probability"), "label": label,
+                 "sentiment": F.when(label == 1, "positive").otherwise("negative"),
+                 "model_version": F.lit(f"{model_path}#{version}")}
+        return score_with_stored_model(stored, parsed, "request_id", "text", columns).select(
+            "request_id", *columns, *[F.when(F.col("valid"), c).alias(name) for name, c in added.items()])
 
     stream = table_stream(spark, data_dir, "requests", max_files_per_trigger, path=source)
     return start_scoring(stream, SENTIMENT_PREFIX, score, work_dir or new_work_dir(spark, "stream_score")).select(
@@ -95,7 +100,10 @@ def stream_score_messages(spark: SparkSession, data_dir: str, max_files_per_trig
                           source: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Score the requests of the spam services as a stream with the message classifier."""
     model = trained_spam_model(spark, data_dir).model
+
+    def score(parsed: DataFrame) -> DataFrame:
+        return parsed.drop("text").join(score_messages(model, parsed.where("valid")).drop("service"), "request_id", "left")
+
     stream = table_stream(spark, data_dir, "requests", max_files_per_trigger, path=source)
-    return start_scoring(stream, SPAM_PREFIX, lambda valid: score_messages(model, valid).drop("service"),
-                         work_dir or new_work_dir(spark, "stream_score_messages")).select(
+    return start_scoring(stream, SPAM_PREFIX, score, work_dir or new_work_dir(spark, "stream_score_messages")).select(
         *RESULT_COLUMNS, "prediction")

@@ -206,3 +206,9 @@ def test_ranges_hold_many_predictions_however_far_apart(spark):
     preds = spark.range(20_000).select((F.col("id") * 10**12).alias("seq"))
     width = SM.range_width(preds, f"{tempfile.mkdtemp(prefix='run-')}/width")
     assert preds.select(F.expr(f"seq div {width}")).distinct().count() <= 4
+
+
+def test_scoring_stores_parsed_requests_first(spark):
+    batch = _few_requests(spark)
+    outputs = SS.score_batch(lambda parsed: parsed, tempfile.mkdtemp(prefix="run-"))(batch, 0)
+    assert next(iter(outputs)) == "parsed" and outputs["parsed"].count() == 8
