@@ -3,18 +3,26 @@
 ``ServingModels`` knows from the run history which run was in production at which time, and
 loads a run's model when a request first needs it. Requests are scored by the model of their
 own time, so it makes no difference when, how often or in which batch they arrive.
+
+Models that share their weights and differ in bias and threshold alone are scored together, so the
+work grows with the number of different weights and not with the number of runs.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiwatch.operators import requests as R
+from lexiwatch.operators.logistic import sigmoid
 from lexiwatch.operators.runs import production_changes
 from lexiwatch.plans.sentiment import score_with_stored_model
 from lexiwatch.plans.serving import SENTIMENT_PREFIX
@@ -43,8 +51,13 @@ class ServingModels:
         usable = [s for s in self.switches if self.models.get(s[1], True) is not None]
         if not usable:
             return F.lit(None).cast("string")
-        starts = F.array(*[F.struct(F.lit(at * 1000).alias("at"), F.lit(run).alias("run")) for at, run in usable])
-        return F.try_element_at(F.filter(starts, lambda s: s["at"] <= F.unix_micros(t)), F.lit(-1))["run"]
+        starts, runs = np.array([at * 1000 for at, _ in usable], np.int64), pa.array([None] + [run for _, run in usable], pa.string())
+
+        def serving(times: pa.Array) -> pa.Array:
+            known = pc.fill_null(times, np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
+            return runs.take(pa.array(np.searchsorted(starts, known, side="right")))
+
+        return F.arrow_udf(serving, "string")(F.unix_micros(t))
 
     def assign(self, valid: DataFrame) -> tuple[DataFrame, list[str]]:
         """Add ``run_id``, and list the runs met; all of them are loaded."""
@@ -60,20 +73,30 @@ class ServingModels:
             if all(self.models[run] is not None for run in met):
                 return assigned, sorted(met)
 
+    def by_weights(self, spark: SparkSession, runs: list[str]) -> Iterator[tuple[StoredLinearModel, DataFrame]]:
+        """Each model with other weights, without its bias, and ``(run_id, bias, threshold)`` of the runs that share it."""
+        shared: dict[tuple, list[str]] = {}
+        for run in runs:
+            m = self.models[run]
+            shared.setdefault((id(m.vocabulary), id(m.coefficients), m.cleaning, m.ngram_range), []).append(run)
+        for alike in shared.values():
+            settings = [(run, float(self.models[run].bias), float(self.models[run].threshold)) for run in alike]
+            yield (replace(self.models[alike[0]], bias=0.0),
+                   F.broadcast(spark.createDataFrame(settings, "run_id string, bias double, threshold double")))
+
 
 def scored_by_time(models: ServingModels, valid: DataFrame) -> DataFrame:
     """``(request_id, service, received_at, run_id, probability, label)`` of valid requests."""
     assigned, met = models.assign(valid)
-    parts = []
-    for run in met:
-        model = models.models[run]
-        label = (F.col("probability") >= model.threshold).cast("int")
-        parts.append(score_with_stored_model(model, assigned.where(F.col("run_id") == run), "request_id", "text")
-                     .select("request_id", "probability", label.alias("label")))
-    columns = assigned.select("request_id", "service", "received_at", "run_id")
-    if not parts:
-        return columns.select("*", F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("label"))
-    return columns.join(reduce(DataFrame.unionByName, parts), "request_id", "left")
+    columns = ("service", "received_at", "run_id")
+    parts = [assigned.where("run_id is null").select(
+        "request_id", *columns, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("label"))]
+    for model, runs in models.by_weights(valid.sparkSession, met):
+        scored = score_with_stored_model(model, assigned.join(runs, "run_id"), "request_id", "text",
+                                         (*columns, "bias", "threshold"))
+        parts.append(scored.withColumn("probability", sigmoid(F.col("margin") + F.col("bias"))).select(
+            "request_id", *columns, "probability", (F.col("probability") >= F.col("threshold")).cast("int").alias("label")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def events(results: DataFrame) -> DataFrame:
@@ -97,7 +120,8 @@ def score_with_refresh(spark: SparkSession, data_dir: str, load: Callable[[str],
     def fn(batch: DataFrame, batch_id: int) -> dict:
         models.refresh(read_table(spark, data_dir, "runs"))
         parsed = R.parse_requests(unanswered(batch, batch_id, f"{work}/out"), keep=("received_at",))
-        return {"results": scored_by_time(models, parsed.where("valid")), "events": events}
+        return {"parsed": parsed.where("valid"), "results": lambda valid: scored_by_time(models, valid),
+                "events": lambda _: events(spark.read.parquet(f"{work}/out/results/batch_id={batch_id}"))}
 
     stream = table_stream(spark, data_dir, "requests", max_files_per_trigger, path=source).where(
         F.col("service").startswith(SENTIMENT_PREFIX))

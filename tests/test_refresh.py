@@ -2,11 +2,13 @@
 
 import os
 import tempfile
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from lexiwatch.functions.text import CleaningConfig
 from lexiwatch.sources.model_store import StoredLinearModel
+from lexiwatch.streaming import commands, refresh
 from lexiwatch.streaming.refresh import score_with_refresh
 
 
@@ -49,3 +51,17 @@ def test_each_request_is_scored_by_the_model_of_its_time(spark):
         if os.path.exists(f"{work}/checkpoint/commits/{name}"):
             os.remove(f"{work}/checkpoint/commits/{name}")
     assert run() == want and spark.read.parquet(f"{work}/out/results").count() == len(want)
+
+
+def test_runs_with_the_same_weights_are_scored_together(spark, monkeypatch):
+    first, calls = _model(spark, 0.0), []
+    biases = {f"run{i:02d}": i - 10.0 for i in range(20)}
+    models = refresh.ServingModels(lambda run: replace(first, bias=biases[run]))
+    models.switches = [(i * 1000, run) for i, run in enumerate(biases)]
+    score = refresh.score_with_stored_model
+    for module in (refresh, commands):
+        monkeypatch.setattr(module, "score_with_stored_model", lambda *a: calls.append(1) or score(*a))
+    valid = spark.range(20).select(F.col("id").alias("request_id"), F.lit("s").alias("service"), F.lit("good").alias("text"),
+                                   F.timestamp_seconds("id").alias("received_at"))
+    got = {r.run_id: (r.request_id, r.label) for r in refresh.scored_by_time(models, valid).collect()}
+    assert got == {run: (i, int(1 + bias >= 0)) for i, (run, bias) in enumerate(biases.items())} and len(calls) == 1
