@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lexiwatch.operators import monitor as M
 from lexiwatch.operators.commands import REBUILD, command_log, with_reference
+from lexiwatch.operators.logistic import sigmoid
 from lexiwatch.plans.sentiment import score_with_stored_model
 from lexiwatch.session import list_dirs, new_work_dir
 from lexiwatch.sources.model_store import StoredLinearModel
@@ -21,16 +22,16 @@ from lexiwatch.streaming.refresh import ServingModels
 def rebuilt_references(models: ServingModels, rebuilds: DataFrame, texts: DataFrame) -> DataFrame:
     """``(service, command_time, run_id, reference_share)`` of rebuilds.
 
-    A rebuild scores ``texts`` with the model that serves at its time. Each such model does so once,
-    whatever the number of rebuilds; without a model both values are null.
+    A rebuild scores ``texts`` with the model that serves at its time. Models that share their weights do
+    so once, whatever the number of rebuilds; without a model both values are null.
     """
     assigned, met = models.assign(rebuilds.withColumnRenamed("ts", "received_at"))
     at = assigned.select("service", F.col("received_at").alias("command_time"), "run_id")
     if not met:
         return at.withColumn("reference_share", F.lit(None).cast("double"))
-    positive = F.avg((F.col("probability") >= M.POSITIVE_THRESHOLD).cast("double"))
-    shares = [score_with_stored_model(models.models[run], texts, "review_id", "text").agg(
-        F.lit(run).alias("run_id"), positive.alias("reference_share")) for run in met]
+    positive = F.avg((sigmoid(F.col("margin") + F.col("bias")) >= M.POSITIVE_THRESHOLD).cast("double"))
+    shares = [score_with_stored_model(model, texts, "review_id", "text").select("margin").crossJoin(runs).groupBy("run_id").agg(
+        positive.alias("reference_share")) for model, runs in models.by_weights(texts.sparkSession, met)]
     return at.join(reduce(DataFrame.unionByName, shares), "run_id", "left")
 
 

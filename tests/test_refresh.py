@@ -65,3 +65,7 @@ def test_runs_with_the_same_weights_are_scored_together(spark, monkeypatch):
                                    F.timestamp_seconds("id").alias("received_at"))
     got = {r.run_id: (r.request_id, r.label) for r in refresh.scored_by_time(models, valid).collect()}
     assert got == {run: (i, int(1 + bias >= 0)) for i, (run, bias) in enumerate(biases.items())} and len(calls) == 1
+    rebuilds = valid.select("service", F.col("received_at").alias("ts"))
+    texts = spark.createDataFrame([(1, "good"), (2, "bad")], "review_id int, text string")
+    shares = {r.run_id: r.reference_share for r in commands.rebuilt_references(models, rebuilds, texts).collect()}
+    assert shares == {run: ((1 + bias >= 0) + (bias >= 0)) / 2 for run, bias in biases.items()} and len(calls) == 2
