@@ -53,3 +53,12 @@ def test_large_vocabularies_give_the_same_vectors(spark, monkeypatch):
     inside = rows()
     monkeypatch.setattr(tfidf, "IN_ROW_TERMS", 0)
     assert rows() == inside and len(inside) == len(TEXTS)
+
+
+def test_weights_do_not_depend_on_rows_weighted_at_once(spark, monkeypatch):
+    vocab = spark.createDataFrame([("good", 0, 1.0), ("film", 1, 2.0)], "term string, term_id int, idf double")
+    docs = spark.range(0, 7, 1, 1).select("id", F.when(F.col("id") % 3 > 0, F.repeat(F.lit("good film "), F.col("id").cast("int"))).alias("clean_text"))
+    weighted = lambda: tfidf.vectors(docs, vocab, "id", 2).orderBy("id").collect()
+    whole = weighted()
+    monkeypatch.setattr(tfidf, "ROWS_AT_ONCE", 2)
+    assert weighted() == whole and len(whole) == 7
