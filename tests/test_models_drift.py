@@ -156,3 +156,16 @@ def test_drift_report_statuses(spark):
     assert abs(rep["s"].p_value - 0.5005) < 1e-12 and abs(rep["s"].p_median - 0.5005) < 1e-12
     assert rep["t"].status == "no_drift" and rep["t"].p_value == 1.0
     assert rep["u"].status == "insufficient_data" and rep["u"].p_value is None and rep["u"].sample_size == 49
+
+
+def test_requests_keep_their_group_beside_their_weights(spark):
+    from lexiwatch.functions.text import CleaningConfig
+    from lexiwatch.plans.drift import SnapshotFeatures, current_counts
+    from lexiwatch.sources.monitor_snapshot import DriftSnapshot
+    vocabulary = spark.createDataFrame([("good", 0, 1, 1.0)], "term string, term_id int, doc_freq long, idf double")
+    features = SnapshotFeatures(DriftSnapshot(None, vocabulary, 1, 1, 0.05, "ks", 1, CleaningConfig(), (1, 1)))
+    current = spark.createDataFrame([(1, "a", "good"), (2, "a", "bad"), (3, "b", "good good")], "request_id long, service string, text string")
+    counts, groups = current_counts(features, current, ["service"])
+    assert sorted(map(tuple, counts.collect())) == [("a", 0, 1.0, 1), ("b", 0, 1.0, 1)]
+    assert sorted(map(tuple, groups.collect())) == [("a", 2), ("b", 1)]
+    assert "Join" not in counts._jdf.queryExecution().toString()
