@@ -3,6 +3,7 @@
 import tempfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lexiwatch.functions.text import CleaningConfig
 from lexiwatch.operators import lstm
@@ -57,6 +58,16 @@ def test_network_learns_on_several_shards_and_scores_alike_however_cut(spark, mo
     assert len(one) == 400 and max(abs(one[k] - many[k]) for k in one) < 1e-9
 
 
+def test_each_shard_has_a_task_to_itself(spark, monkeypatch):
+    monkeypatch.setattr(S, "SHARD_ROWS", 50)
+    seqs = spark.range(400).select(F.col("id").alias("msg_id"), F.array(F.col("id") % 5, F.lit(0)).alias("input_ids"))
+    embedding = S.initial_embedding(spark.range(5).withColumnRenamed("id", "token_id"), 4, 42)
+    scores = S.score_sequences(seqs, "msg_id", 400, embedding.selectExpr("token_id", "slice(vector, 1, 4) AS vector"),
+                               lstm.init_network(4, 4))
+    tasks = scores.select("msg_id", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 400 and len({r.task for r in tasks}) == 8
+
+
 def test_saved_model_scores_raw_text_like_the_first(spark):
     vectors = [(i, lstm.init_embedding(i, 4).tolist()) for i in range(4)]
     model = SequenceModel(
