@@ -29,6 +29,26 @@ def test_gradients_match_finite_differences():
             assert abs((sides[0] - sides[1]) / 2e-5 - grads[name][at]) < 1e-6
 
 
+def test_a_step_computes_only_with_the_tokens_of_its_batch_and_moves_all(monkeypatch):
+    rng = np.random.default_rng(5)
+    params = {**lstm.init_network(3, 4), "embedding": np.stack([lstm.init_embedding(i, 3) for i in range(60)])}
+    ids, y = rng.integers(0, 60, (12, 4)), rng.integers(0, 2, 12).astype(float)
+    expected = {k: value.copy() for k, value in params.items()}
+    m, v = ({k: np.zeros_like(value) for k, value in params.items()} for _ in range(2))
+    order = np.random.default_rng(9).permutation(12)
+    for step in range(1, 5):  # Adam as defined, over the whole embedding
+        rows = order[3 * step - 3:3 * step]
+        for k, grad in lstm.loss_and_grads(expected, ids[rows], y[rows])[1].items():
+            m[k], v[k] = 0.9 * m[k] + 0.1 * grad, 0.999 * v[k] + 0.001 * grad ** 2
+            expected[k] = expected[k] - 0.01 * (m[k] / (1 - 0.9 ** step)) / (np.sqrt(v[k] / (1 - 0.999 ** step)) + 1e-8)
+    sizes, plain = [], lstm.loss_and_grads
+    monkeypatch.setattr(lstm, "loss_and_grads", lambda p, *rest: sizes.append(len(p["embedding"])) or plain(p, *rest))
+    state = lstm.AdamState(*({k: np.zeros_like(value) for k, value in params.items()} for _ in range(2)))
+    lstm.train_rows(params, state, ids, y, batch_size=3, lr=0.01, seed=9)
+    assert len(sizes) == 4 and max(sizes) <= 3 * 4 + 1
+    assert all(np.allclose(params[k], expected[k], rtol=0, atol=1e-12) for k in params)
+
+
 def _train(spark, epochs=4):
     """Token 2 or 3 decides the class, among neutral tokens; returns the rows, embedding, network and figures."""
     rng = np.random.default_rng(3)
