@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lexiwatch.functions.text import CleaningConfig
 from lexiwatch.operators import lstm
 from lexiwatch.operators import sequence_model as S
+from lexiwatch.plans.spam_model import SpamModelJob
 from lexiwatch.sources.model_store import SequenceModel, load_sequence_model, save_sequence_model
 
 
@@ -78,6 +79,16 @@ def test_network_learns_on_several_shards_and_scores_alike_however_cut(spark, mo
     assert len(one) == 400 and max(abs(one[k] - many[k]) for k in one) < 1e-9
 
 
+def test_training_finds_the_tokens_of_its_shards_once(spark, monkeypatch):
+    data = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame([(i, f"win prize {i % 3}" if i % 2 else "see you home", "spam" if i % 2 else "ham") for i in range(60)],
+                          "msg_id long, text string, label string").write.parquet(f"{data}/spam_messages.parquet")
+    searched, plain = [], S.met_tokens
+    monkeypatch.setattr(S, "met_tokens", lambda rows: searched.append(1) or plain(rows))
+    history = SpamModelJob(spark, data, epochs=3, embed_dim=4, hidden=4).trained[1]
+    assert len(searched) == 1 and [figures[1] for figures in history] == [48] * 3
+
+
 def test_each_shard_has_a_task_to_itself(spark, monkeypatch):
     monkeypatch.setattr(S, "SHARD_ROWS", 50)
     seqs = spark.range(400).select(F.col("id").alias("msg_id"), F.array(F.col("id") % 5, F.lit(0)).alias("input_ids"))
